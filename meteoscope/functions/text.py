@@ -21,15 +21,15 @@ def is_element_code(c: Column | str) -> Column:
 
 
 def known_station(c: Column | str) -> Column:
-    """True for a usable station id in the city list: not NULL, not the
-    text ``NULL``. Empty text counts as missing too."""
+    """True for a usable station id in the city list: neither NULL nor the
+    text ``NULL``."""
     s = _col(c)
-    return s.isNotNull() & (s != F.lit("NULL")) & (s != F.lit(""))
+    return s.isNotNull() & (s != F.lit("NULL"))
 
 
 def strip_outer_space(c: Column | str) -> Column:
     """Remove leading and trailing white space, the no-break space U+00A0
     included; inner spaces and case are kept. ``trim`` and ``\\s`` miss
     U+00A0, so the pattern names the Unicode space classes explicitly."""
-    ws = r"[\s\p{Z}\x{00A0}\x{FEFF}]"
+    ws = r"[\s\p{Z}]"
     return F.regexp_replace(_col(c), rf"^{ws}+|{ws}+$", "")

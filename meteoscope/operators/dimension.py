@@ -56,7 +56,7 @@ def clean_city_list(cities: DataFrame) -> DataFrame:
     """One row per distinct city line (all five columns compared exactly),
     station made NULL when NULL, empty or ``'NULL'``, ``country_clean`` with
     outer white space (U+00A0 included) removed, and ``has_station``."""
-    station = F.when(known_station("station"), F.col("station"))
+    station = F.when(known_station("station") & (F.col("station") != ""), F.col("station"))
     return (cities.select("city", "country", "num_visitors", "station", "station_2")
             .distinct()
             .select("city", "country",

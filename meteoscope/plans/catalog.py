@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoscope.plans import extract, summary
+from meteoscope.plans import cities, extract, readings, summary
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -25,4 +25,31 @@ QUERIES: dict[str, Query] = {
     "city_year_climate_long": summary.city_year_climate_long,
     "station_climate_summary": summary.station_climate_summary,
     "country_climate_summary": summary.country_climate_summary,
+    "station_day_pivot": readings.station_day_pivot,
+    "element_pivot_all_codes": readings.element_pivot_all_codes,
+    "daily_temperature_anomalies": readings.daily_temperature_anomalies,
+    "rolling_week_tmax": readings.rolling_week_tmax,
+    "missing_station_days": readings.missing_station_days,
+    "monthly_station_climate": readings.monthly_station_climate,
+    "station_year_coverage": readings.station_year_coverage,
+    "temperature_inconsistencies": readings.temperature_inconsistencies,
+    "station_element_inventory": readings.station_element_inventory,
+    "out_of_range_readings": readings.out_of_range_readings,
+    "quality_flag_profile": readings.quality_flag_profile,
+    "station_line_skew": readings.station_line_skew,
+    "approx_heavy_stations": readings.approx_heavy_stations,
+    "approx_distinct_stations_per_day": readings.approx_distinct_stations_per_day,
+    "approx_station_tmax_quantiles": readings.approx_station_tmax_quantiles,
+    "duplicate_readings": readings.duplicate_readings,
+    "reading_corrections": readings.reading_corrections,
+    "upsert_latest_readings": readings.upsert_latest_readings,
+    "ingest_observations": readings.ingest_observations,
+    "observation_rejects": readings.observation_rejects,
+    "load_city_stations": cities.load_city_stations,
+    "city_station_issues": cities.city_station_issues,
+    "unknown_station_readings": cities.unknown_station_readings,
+    "cities_without_readings": cities.cities_without_readings,
+    "annual_precip_totals": cities.annual_precip_totals,
+    "hottest_days_per_city": cities.hottest_days_per_city,
+    "city_climate_ranks": cities.city_climate_ranks,
 }
