@@ -48,7 +48,8 @@ def _with_station_year_means(moments: DataFrame, measures: Sequence[str],
     n_year = F.sum("n").over(w_year)
     for m in measures:
         mean_all = F.when(F.col(station).isNotNull(),
-                          F.sum(f"s_{m}").over(w_station) / F.sum(f"c_{m}").over(w_station))
+                          F.try_divide(F.sum(f"s_{m}").over(w_station),
+                                               F.sum(f"c_{m}").over(w_station)))
         cols.append(_filled_mean(n_year, F.sum(f"c_{m}").over(w_year),
                                  F.sum(f"s_{m}").over(w_year), mean_all).alias(f"mean_{m}"))
     cols.append(n_year.alias("n_station_year"))

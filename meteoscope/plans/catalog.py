@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoscope.plans import cities, extract, readings, summary
+from meteoscope.plans import cities, extract, hypothesis, readings, summary, visitors
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -52,4 +52,22 @@ QUERIES: dict[str, Query] = {
     "annual_precip_totals": cities.annual_precip_totals,
     "hottest_days_per_city": cities.hottest_days_per_city,
     "city_climate_ranks": cities.city_climate_ranks,
+    "city_series": hypothesis.city_series,
+    "hypothesis_report": hypothesis.hypothesis_report,
+    "hypothesis_report_text": hypothesis.hypothesis_report_text,
+    "regression_fitted_line": hypothesis.regression_fitted_line,
+    "lowess_smooth": hypothesis.lowess_smooth,
+    "approx_lowess": hypothesis.approx_lowess,
+    "chart_series": hypothesis.chart_series,
+    "visitor_regression_by_year": hypothesis.visitor_regression_by_year,
+    "climate_normality_by_year": hypothesis.climate_normality_by_year,
+    "holdout_split": visitors.holdout_split,
+    "standardized_features": visitors.standardized_features,
+    "visitor_forest_fit": visitors.visitor_forest_fit,
+    "visitor_model_holdout_r2": visitors.visitor_model_holdout_r2,
+    "visitor_predictions": visitors.visitor_predictions,
+    "visitor_predictions_csv": visitors.visitor_predictions_csv,
+    "visitor_prediction_errors_by_city": visitors.visitor_prediction_errors_by_city,
+    "visitor_city_holdout_r2": visitors.visitor_city_holdout_r2,
+    "visitor_linear_baseline": visitors.visitor_linear_baseline,
 }
