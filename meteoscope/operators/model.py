@@ -77,20 +77,31 @@ def standardize(df: DataFrame, train: DataFrame, features: Sequence[str] = FEATU
     return out
 
 
-def forest(num_trees: int = 100, max_depth: int = 15, seed: int = 42, max_bins: int = 64,
+def forest(num_trees: int = 100, max_depth: int = 15, seed: int = 42, max_bins: int = 32,
+           max_memory_mb: int = 128,
            features: Sequence[str] = ("z_tmax", "z_tmin", "z_prcp")) -> Pipeline:
     """Assembler and random forest regressor: every feature tried at each
-    split, bootstrap samples, seeded so reruns match."""
+    split, bootstrap samples, seeded so reruns match. ``max_memory_mb``
+    bounds each task's split-statistics buffer; deeper levels then take
+    more passes instead of more memory."""
     rf = RandomForestRegressor(
         featuresCol="features", labelCol="label", predictionCol="prediction",
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
         featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-        minInstancesPerNode=1, seed=seed, cacheNodeIds=True, checkpointInterval=10)
+        minInstancesPerNode=1, seed=seed, cacheNodeIds=True, checkpointInterval=10,
+        maxMemoryInMB=max_memory_mb)
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), rf])
 
 
 def fit_forest(train: DataFrame, **params) -> PipelineModel:
-    """Fit the forest on standardized training rows labelled by visitors."""
+    """Fit the forest on standardized training rows labelled by visitors.
+
+    Each tree level is one pass over the training partitions, so a training
+    set held in fewer partitions than the cluster has cores is spread out
+    first (a small shuffle: it only happens when the set is small)."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
     return forest(**params).fit(train.withColumn("label", F.col(LABEL).cast("double")))
 
 
