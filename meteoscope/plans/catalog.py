@@ -25,6 +25,7 @@ QUERIES: dict[str, Query] = {
     "city_year_climate_long": summary.city_year_climate_long,
     "station_climate_summary": summary.station_climate_summary,
     "country_climate_summary": summary.country_climate_summary,
+    "daily_json_roundtrip": summary.daily_json_roundtrip,
     "station_day_pivot": readings.station_day_pivot,
     "element_pivot_all_codes": readings.element_pivot_all_codes,
     "daily_temperature_anomalies": readings.daily_temperature_anomalies,

@@ -142,3 +142,40 @@ def ingest_to_work_folder(spark: SparkSession, data_dir: str) -> tuple[str, str]
     run = new_run_dir(spark, "ingest")
     run_ingest(_obs(spark, data_dir), f"{run}/clean", f"{run}/quarantine")
     return f"{run}/clean", f"{run}/quarantine"
+
+
+def _table_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{table_dir}/_log")
+    except Exception:  # no delivery applied yet
+        return None
+
+
+def read_current_readings(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The current latest-readings table: the newest version the log names."""
+    log = _table_log(spark, table_dir)
+    if log is None:
+        return None
+    version = log.agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{table_dir}/v={version:08d}")
+
+
+def apply_delivery(spark: SparkSession, table_dir: str, lines: DataFrame, delivery_id: str) -> DataFrame:
+    """Merge a delivery of raw lines into the current latest-readings table:
+    changed keys take the better winner and add their deliveries, new keys
+    are inserted. Each merge writes a new version folder and then records
+    ``(version, delivery_id)`` in the table's log; a delivery already in the
+    log is not applied again, so applying the same lines twice leaves the
+    table unchanged, and a merge interrupted before its log entry is simply
+    redone."""
+    log = _table_log(spark, table_dir)
+    if log is not None and log.where(F.col("delivery_id") == delivery_id).limit(1).count():
+        return read_current_readings(spark, table_dir)
+    current = read_current_readings(spark, table_dir)
+    merged = (deliveries.latest_readings(lines) if current is None
+              else deliveries.merge_latest(current, lines))
+    version = 1 if log is None else log.agg(F.max("version")).first()[0] + 1
+    merged.write.mode("overwrite").parquet(f"{table_dir}/v={version:08d}")
+    (spark.createDataFrame([(version, delivery_id)], "version int, delivery_id string")
+     .write.mode("append").parquet(f"{table_dir}/_log"))
+    return read_current_readings(spark, table_dir)

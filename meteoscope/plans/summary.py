@@ -13,6 +13,7 @@ from meteoscope.functions.text import strip_outer_space
 from meteoscope.operators import imputation, summary
 from meteoscope.operators.reshape import pivot_elements, unpivot_columns
 from meteoscope.plans.extract import build_daily
+from meteoscope.schemas import DAILY_SCHEMA
 from meteoscope.session import new_run_dir
 from meteoscope.sources.readers import read_daily_json, read_summary_json, read_table
 from meteoscope.sources.writers import write_json_gzip
@@ -110,3 +111,13 @@ def country_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_cities"),
                  F.sum(F.col("num_visitors").cast("long")).alias("total_visitors"),
                  *[F.avg(c).alias(c) for c in avg_cols]))
+
+
+def daily_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily row written as gzip JSON Lines under the work folder and
+    read back with the fixed daily schema: NULL fields are omitted on write
+    and come back NULL; dates, floats and non-ASCII text survive."""
+    daily = read_table(spark, data_dir, "daily_readings").select(*DAILY_SCHEMA.fieldNames())
+    path = new_run_dir(spark, "daily-json")
+    write_json_gzip(daily, path)
+    return read_daily_json(spark, path)
