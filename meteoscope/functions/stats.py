@@ -23,7 +23,7 @@ def regularized_beta(z: Column, a: Column, b: Column) -> Column:
 
 def student_t_two_sided_p(t: Column, df: Column) -> Column:
     """Two-sided p-value of a Student t statistic: I_{df/(df+t^2)}(df/2, 1/2)."""
-    z = df / (df + t * t)
+    z = F.try_divide(df, df + t * t)
     return F.when(df > 0, regularized_beta(z, df / 2.0, F.lit(0.5)))
 
 
@@ -45,7 +45,7 @@ def normality_p(n: Column, g1: Column, b2: Column) -> Column:
     and Glynn (1983), combined as in D'Agostino, Belanger and D'Agostino
     (1990); K^2 is chi-squared with two degrees of freedom.
     """
-    n = n.cast("double")
+    n = F.when(n >= 8, n.cast("double"))
     y = g1 * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
     beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
              / ((n - 2) * (n + 5) * (n + 7) * (n + 9)))
@@ -60,8 +60,8 @@ def normality_p(n: Column, g1: Column, b2: Column) -> Column:
     a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + F.sqrt(1 + 4.0 / sqrt_beta1 ** 2))
     term1 = 1 - 2.0 / (9.0 * a)
     denom = 1 + x * F.sqrt(2.0 / (a - 4.0))
-    term2 = F.cbrt((1 - 2.0 / a) / denom)
+    term2 = F.cbrt(F.try_divide(1 - 2.0 / a, denom))
     z2 = (term1 - term2) / F.sqrt(2.0 / (9.0 * a))
     k2 = z1 * z1 + z2 * z2
-    return F.when((n >= 8) & g1.isNotNull() & b2.isNotNull() & (denom != 0),
+    return F.when(n.isNotNull() & g1.isNotNull() & b2.isNotNull() & (denom != 0),
                   F.exp(-k2 / 2.0))

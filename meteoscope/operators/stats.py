@@ -63,8 +63,8 @@ def linear_regression(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x
         F.regr_sxy(yc, xc).alias("_sxy"),
         F.regr_avgx(yc, xc).alias("_mx"), F.regr_avgy(yc, xc).alias("_my"))
     ok = (F.col("n") >= min_n) & (F.col("_sxx") > 0)
-    slope = F.col("_sxy") / F.col("_sxx")
-    r = F.when(F.col("_syy") > 0, F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy"))).otherwise(F.lit(0.0))
+    slope = F.try_divide(F.col("_sxy"), F.col("_sxx"))
+    r = F.when(F.col("_syy") > 0, F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))).otherwise(F.lit(0.0))
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
     df = (F.col("n") - 2).cast("double")
     out = agg.select(
@@ -72,7 +72,7 @@ def linear_regression(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x
         F.when(ok, slope).alias("slope"),
         F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
         F.when(ok, r).alias("r_value"),
-        F.when(ok & (F.col("n") > 2), F.sqrt((1 - r * r) * F.col("_syy") / (F.col("_sxx") * df))).alias("std_err"),
+        F.when(ok & (F.col("n") > 2), F.sqrt(F.try_divide((1 - r * r) * F.col("_syy"), F.col("_sxx") * df))).alias("std_err"),
         df.alias("_df"))
     return out.select(*by, "n", "slope", "intercept", "r_value",
                       F.when(F.col("r_value").isNotNull() & (F.col("_df") > 0),
@@ -112,7 +112,7 @@ def two_sample_ttest(points: DataFrame, by: Sequence[str] = SERIES, a: str = "x"
     df = (F.col("_na") + F.col("_nb") - 2).cast("double")
     pooled = F.try_divide((F.col("_na") - 1) * F.col("_va") + (F.col("_nb") - 1) * F.col("_vb"), df)
     se = F.sqrt(pooled * (F.lit(1.0) / F.col("_na") + F.lit(1.0) / F.col("_nb")))
-    t = F.when((df > 0) & (pooled > 0), (F.col("_ma") - F.col("_mb")) / se)
+    t = F.when((df > 0) & (pooled > 0), F.try_divide(F.col("_ma") - F.col("_mb"), se))
     return agg.select(*by, t.alias("t_stat"),
                       F.when(t.isNotNull(), student_t_two_sided_p(t, df)).alias("t_p"))
 
