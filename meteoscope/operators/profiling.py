@@ -51,11 +51,15 @@ def heavy_stations(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
             .select("station", F.col("share").alias("share_est")))
 
 
-def distinct_stations_per_day(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct stations per day; each
-    day's sketch has a fixed size, whatever the number of lines."""
+def distinct_stations_per_day(readings: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct stations per day from a mergeable HyperLogLog sketch
+    (Apache DataSketches, 2^lg_k buckets, about 0.8% relative standard error
+    at lg_k = 14). Each day's sketch has a bounded size whatever the number
+    of lines, and small days are counted exactly: the sketch keeps a list of
+    hashed values until it fills."""
     return (readings.groupBy(F.col("day").alias("date"))
-            .agg(F.approx_count_distinct("station", rsd).cast("double").alias("n_stations_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("station", lg_k))
+                 .cast("double").alias("n_stations_est")))
 
 
 def station_quantiles(values: DataFrame, accuracy: int = 10_000) -> DataFrame:
