@@ -10,6 +10,7 @@ and aggregates.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoscope.operators.imputation import gap_fill
+from meteoscope.session import work_dir
 
 FEATURES = ("tmax_filled", "tmin_filled", "prcp_filled")
 LABEL = "num_visitors"
@@ -57,7 +59,6 @@ def city_holdout() -> Column:
 
 def year_rows(rows: DataFrame, year: int) -> DataFrame:
     """Rows of one calendar year, as a pushed-down date range."""
-    import datetime as dt
     return rows.where((F.col("date") >= F.lit(dt.date(year, 1, 1)))
                       & (F.col("date") < F.lit(dt.date(year + 1, 1, 1))))
 
@@ -99,6 +100,7 @@ def fit_forest(train: DataFrame, **params) -> PipelineModel:
     Each tree level is one pass over the training partitions, so a training
     set held in fewer partitions than the cluster has cores is spread out
     first (a small shuffle: it only happens when the set is small)."""
+    work_dir(train.sparkSession)  # node-id caches are checkpointed there
     cores = train.sparkSession.sparkContext.defaultParallelism
     if train.rdd.getNumPartitions() < cores:
         train = train.repartition(cores)

@@ -95,3 +95,30 @@ def city_climate_summary(daily: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
     for y in years:
         wide = wide.where(F.col(f"_has_{y}").isNotNull())
     return wide.select(*keys, *[f"avg_{m}_{y}" for y in years for m in measures])
+
+
+def summary_attrition(daily: DataFrame, years: Sequence[int] = DEFAULT_YEARS,
+                      measures: Sequence[str] = DEFAULT_MEASURES,
+                      keys: Sequence[str] = CITY_KEYS) -> DataFrame:
+    """Why each distinct city line of the daily rows does or does not reach
+    the summary and the statistical series: its rows per year, whether it
+    is a summary row, whether all its yearly means exist, and the first
+    reason it drops out ('null_key', 'no_<year>', 'incomplete') or 'ok'."""
+    mom = _moments(daily.select(*keys, "date", *measures), keys, measures)
+    per_year = _with_station_year_means(mom, measures, station=keys[0])
+    aggs = []
+    for y in years:
+        aggs.append(F.coalesce(F.sum(F.when(F.col("year") == y, F.col("n"))), F.lit(0)).alias(f"rows_{y}"))
+        for m in measures:
+            aggs.append(F.max(F.when(F.col("year") == y, F.col(f"mean_{m}"))).alias(f"_{m}_{y}"))
+    wide = per_year.groupBy(*keys).agg(*aggs)
+    null_key = F.greatest(*[F.col(k).isNull() for k in keys])
+    has_all = F.least(*[F.col(f"rows_{y}") > 0 for y in years])
+    in_summary = ~null_key & has_all
+    complete = in_summary & F.least(*[F.col(f"_{m}_{y}").isNotNull() for y in years for m in measures])
+    reason = F.when(null_key, F.lit("null_key"))
+    for y in years:
+        reason = reason.when(F.col(f"rows_{y}") == 0, F.lit(f"no_{y}"))
+    reason = reason.when(~complete, F.lit("incomplete")).otherwise(F.lit("ok"))
+    return wide.select(*keys, *[f"rows_{y}" for y in years], in_summary.alias("in_summary"),
+                       complete.alias("complete"), reason.alias("reason"))

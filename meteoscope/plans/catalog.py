@@ -26,6 +26,7 @@ QUERIES: dict[str, Query] = {
     "station_climate_summary": summary.station_climate_summary,
     "country_climate_summary": summary.country_climate_summary,
     "daily_json_roundtrip": summary.daily_json_roundtrip,
+    "summary_attrition": summary.summary_attrition,
     "station_day_pivot": readings.station_day_pivot,
     "element_pivot_all_codes": readings.element_pivot_all_codes,
     "daily_temperature_anomalies": readings.daily_temperature_anomalies,

@@ -121,3 +121,9 @@ def daily_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "daily-json")
     write_json_gzip(daily, path)
     return read_daily_json(spark, path)
+
+
+def summary_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city line of the daily rows, whether and why it reaches the
+    summary and the complete rows the statistics use."""
+    return summary.summary_attrition(read_table(spark, data_dir, "daily_readings"))
