@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from meteoscope.session import work_dir
 
 # Largest series handled by the exact fit; its arrays are broadcast.
-MAX_EXACT_POINTS = 200_000
+MAX_EXACT_POINTS = 50_000
 EPS = 1e-12
 
 
