@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoscope.plans import cities, extract, hypothesis, readings, summary, visitors
+from meteoscope.plans import cities, extract, hypothesis, readings, steps, summary, visitors
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -27,6 +27,46 @@ QUERIES: dict[str, Query] = {
     "country_climate_summary": summary.country_climate_summary,
     "daily_json_roundtrip": summary.daily_json_roundtrip,
     "summary_attrition": summary.summary_attrition,
+    "scan_observations_csv": steps.scan_observations_csv,
+    "scan_stations_csv": steps.scan_stations_csv,
+    "scan_daily_json": summary.daily_json_roundtrip,
+    "scan_summary_json": steps.scan_summary_json,
+    "sink_json_gzip": summary.daily_json_roundtrip,
+    "sink_predictions_csv": visitors.visitor_predictions_csv,
+    "sink_text_report": steps.sink_text_report,
+    "cache_observations": steps.cache_observations,
+    "filter_known_station": steps.filter_known_station,
+    "filter_date_range": steps.filter_date_range,
+    "filter_quality_flag": steps.filter_quality_flag,
+    "filter_elements": steps.filter_elements,
+    "filter_year": steps.filter_year,
+    "drop_incomplete_rows": steps.drop_incomplete_rows,
+    "project_columns": steps.project_columns,
+    "drop_columns": steps.drop_columns,
+    "derive_and_rename": steps.derive_and_rename,
+    "join_stations_broadcast": extract.extract_daily,
+    "join_group_mean_left": summary.gap_filled_daily,
+    "join_yearly_means": steps.join_yearly_means,
+    "join_years_multikey": summary.city_climate_summary,
+    "pivot_elements": steps.element_pivot,
+    "pick_one_reading": steps.pick_one_reading,
+    "yearly_means": summary.yearly_station_means,
+    "distinct_city_rows": steps.distinct_city_rows,
+    "impute_group_mean": summary.gap_filled_daily,
+    "parse_date": steps.parse_date,
+    "extract_year": steps.extract_year,
+    "null_fallback": steps.null_fallback,
+    "scale_units": hypothesis.city_series,
+    "log_precipitation": hypothesis.city_series,
+    "linear_regression": steps.linear_regression,
+    "normality_test": steps.normality_test,
+    "two_sample_ttest": steps.two_sample_ttest,
+    "train_test_split": visitors.holdout_split,
+    "standard_scale": visitors.standardized_features,
+    "random_forest_fit": visitors.visitor_forest_fit,
+    "model_pipeline": visitors.visitor_forest_fit,
+    "r2_score": visitors.visitor_model_holdout_r2,
+    "predict_rows": visitors.visitor_predictions,
     "station_day_pivot": readings.station_day_pivot,
     "element_pivot_all_codes": readings.element_pivot_all_codes,
     "daily_temperature_anomalies": readings.daily_temperature_anomalies,
