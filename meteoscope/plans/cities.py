@@ -13,6 +13,8 @@ from meteoscope.operators import dimension, summary
 from meteoscope.operators.dimension import broadcast_if_small
 from meteoscope.operators.filters import filter_date_text_range, filter_elements, filter_quality_passed
 from meteoscope.operators.reshape import unpivot_columns
+from meteoscope.schemas import CITY_LIST_SCHEMA
+from meteoscope.session import output_dir
 from meteoscope.sources.readers import read_city_list_csv, read_table
 
 EXTRACT_ELEMENTS = ("TMAX", "TMIN", "PRCP")
@@ -29,8 +31,14 @@ def _extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_city_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean city dimension from the ``city_stations`` table."""
-    return dimension.clean_city_list(read_table(spark, data_dir, "city_stations"))
+    """The clean city dimension from the ``city_stations`` table, read with
+    its fixed five-column schema and written as one small parquet file to
+    this job's output folder for broadcast use; returned as written."""
+    raw = read_table(spark, data_dir, "city_stations").select(
+        *[F.col(f.name).cast(f.dataType) for f in CITY_LIST_SCHEMA.fields])
+    out = output_dir(spark, "load_city_stations", data_dir)
+    dimension.clean_city_list(raw).coalesce(1).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def run_load_city_list(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:

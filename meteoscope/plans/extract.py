@@ -24,7 +24,8 @@ from meteoscope.operators.filters import (
     filter_quality_passed,
 )
 from meteoscope.operators.reshape import pivot_elements
-from meteoscope.schemas import ELEMENTS
+from meteoscope.schemas import CITY_LIST_SCHEMA, ELEMENTS, EXTRACT_SCHEMA, RAW_OBSERVATION_SCHEMA
+from meteoscope.session import output_dir
 from meteoscope.sources.readers import read_city_list_csv, read_observations_csv, read_table
 from meteoscope.sources.writers import write_json_gzip, write_partitioned_by_year
 
@@ -66,18 +67,34 @@ def run_extract(spark: SparkSession, observations_path: str, city_list_path: str
 
 def extract_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows for 2016-2017 from the ``observations`` and ``city_stations``
-    tables of ``data_dir``."""
-    return build_daily(read_table(spark, data_dir, "observations"),
-                       read_table(spark, data_dir, "city_stations"))
-
-
-def extract_daily_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rows over the whole record, with ``year`` for partitioned writes."""
+    tables of ``data_dir``: the raw lines are read with the fixed raw schema,
+    the daily rows written as gzip JSON Lines to this job's output folder
+    (replacing the previous run) and returned as written."""
+    raw = read_table(spark, data_dir, "observations").select(
+        *[F.col(f.name).cast(f.dataType) for f in RAW_OBSERVATION_SCHEMA.fields])
+    cities = read_table(spark, data_dir, "city_stations").select(
+        *[F.col(f.name).cast(f.dataType) for f in CITY_LIST_SCHEMA.fields])
+    out = output_dir(spark, "extract_daily", data_dir)
+    write_json_gzip(build_daily(raw, cities), out)
+    return spark.read.schema(EXTRACT_SCHEMA).json(out)
+
+
+def daily_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rows over the whole record (every valid day), with ``year``."""
     daily = build_daily(read_table(spark, data_dir, "observations"),
                         read_table(spark, data_dir, "city_stations"), start=None, end=None)
     return daily.withColumn("year", F.year("date"))
 
 
+def extract_daily_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole-record extract written as parquet partitioned by year to
+    this job's output folder (a rerun replaces only the years it writes)
+    and returned as written."""
+    out = output_dir(spark, "extract_daily_all_years", data_dir)
+    write_daily_by_year(daily_all_years(spark, data_dir), out)
+    return spark.read.parquet(out).select(*DAILY_COLUMNS, F.col("year").cast("int"))
+
+
 def write_daily_by_year(daily_with_year: DataFrame, out_dir: str) -> None:
     """Write the all-years extract partitioned by year as parquet; rewriting
     some years replaces only those partitions."""

@@ -13,6 +13,7 @@ from meteoscope.operators import lowess as lowess_ops
 from meteoscope.operators import stats, summary
 from meteoscope.operators.dimension import broadcast_if_small, listed_cities
 from meteoscope.operators.reshape import station_day_pivot, unpivot_columns
+from meteoscope.session import output_dir, work_dir
 from meteoscope.sources.readers import read_summary_json, read_table
 from meteoscope.sources.writers import write_json_gzip, write_text_lines
 
@@ -44,14 +45,23 @@ def report_from_points(points: DataFrame) -> DataFrame:
 
 
 def hypothesis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight statistics per series from the daily rows' summary."""
-    return report_from_points(stats.series_points(_summary(spark, data_dir)))
+    """Eight statistics per series: the summary of the daily rows is written
+    as gzip JSON Lines, read back as the report job reads it, tested, and
+    the numbered text report is written beside it (both replacing the
+    previous run); returns the results."""
+    out = output_dir(spark, "hypothesis_report", data_dir)
+    write_json_gzip(_summary(spark, data_dir), f"{out}/summary")
+    return run_hypothesis_report(spark, f"{out}/summary", f"{out}/report")
 
 
 def run_hypothesis_report(spark: SparkSession, summary_path: str, report_dir: str) -> DataFrame:
     """Batch job: read the summary as JSON Lines (a file or a folder), test
-    every series and write the numbered text report; returns the results."""
+    every series and write the numbered text report; returns the results.
+    The results are checkpointed so the report and the returned table come
+    from one computation."""
     results = report_from_points(stats.series_points(read_summary_json(spark, summary_path)))
+    work_dir(spark)
+    results = results.checkpoint(eager=True)
     write_text_lines(report_text(results), report_dir, "text", ["block"])
     return results
 

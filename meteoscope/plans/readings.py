@@ -11,7 +11,7 @@ from meteoscope.operators import calendar, deliveries, profiling, validation
 from meteoscope.operators.filters import usable_readings
 from meteoscope.operators.reshape import pivot_all_element_codes
 from meteoscope.operators.reshape import station_day_pivot as pivot_days
-from meteoscope.session import new_run_dir
+from meteoscope.session import output_dir
 from meteoscope.sources.readers import read_table
 from meteoscope.sources.writers import write_partitioned_by_year
 
@@ -111,19 +111,38 @@ def reading_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.reading_corrections(_obs(spark, data_dir))
 
 
-def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current table: the latest delivery per station, day and element."""
+def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivery per station, day and element, computed directly."""
     return deliveries.latest_readings(_obs(spark, data_dir))
 
 
+def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current table after merging the ``observations`` table, as one
+    delivery, into this job's versioned current table (applying it again
+    leaves the table unchanged)."""
+    table = output_dir(spark, "upsert_latest_readings", data_dir)
+    return apply_delivery(spark, table, _obs(spark, data_dir), data_dir).select(
+        *deliveries.KEY, "value", "qflag", "received_at", "n_deliveries")
+
+
+def _ingested(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    out = output_dir(spark, "ingest", data_dir)
+    run_ingest(_obs(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
+    return f"{out}/clean", f"{out}/quarantine"
+
+
 def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct valid raw lines, typed."""
-    return validation.valid_lines(_obs(spark, data_dir))
+    """Distinct valid raw lines, typed: ingested into the clean table,
+    partitioned by year, of this job's output folder and read back."""
+    clean, _ = _ingested(spark, data_dir)
+    return spark.read.parquet(clean).select(*validation.RAW_COLUMNS)
 
 
 def observation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invalid raw line with the first rule it breaks."""
-    return validation.rejected_lines(_obs(spark, data_dir))
+    """Every invalid raw line with the first rule it breaks, as quarantined
+    beside the clean table."""
+    _, quarantine = _ingested(spark, data_dir)
+    return spark.read.parquet(quarantine).select(*validation.RAW_COLUMNS, "reason")
 
 
 def run_ingest(raw: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
@@ -136,14 +155,6 @@ def run_ingest(raw: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
     (rejects.write.mode("overwrite").partitionBy("reason").parquet(quarantine_dir))
 
 
-def ingest_to_work_folder(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """Run batch ingestion of the ``observations`` table into fresh clean and
-    quarantine folders under the work folder; returns their paths."""
-    run = new_run_dir(spark, "ingest")
-    run_ingest(_obs(spark, data_dir), f"{run}/clean", f"{run}/quarantine")
-    return f"{run}/clean", f"{run}/quarantine"
-
-
 def _table_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
         return spark.read.parquet(f"{table_dir}/_log")

@@ -14,7 +14,7 @@ from meteoscope.operators import imputation, summary
 from meteoscope.operators.reshape import pivot_elements, unpivot_columns
 from meteoscope.plans.extract import build_daily
 from meteoscope.schemas import DAILY_SCHEMA
-from meteoscope.session import new_run_dir
+from meteoscope.session import new_run_dir, output_dir
 from meteoscope.sources.readers import read_daily_json, read_summary_json, read_table
 from meteoscope.sources.writers import write_json_gzip
 
@@ -34,8 +34,16 @@ def run_city_summary(spark: SparkSession, daily_dir: str, out_dir: str,
 
 
 def city_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six gap-filled yearly means per city line for 2016 and 2017."""
-    return summary.city_climate_summary(read_table(spark, data_dir, "daily_readings"))
+    """Six gap-filled yearly means per city line for 2016 and 2017: the daily
+    rows are read with the fixed daily schema (measures as floats), the
+    summary is written as gzip JSON Lines to this job's output folder
+    (replacing the previous run) and returned as written."""
+    daily = read_table(spark, data_dir, "daily_readings").select(
+        *[F.col(f.name).cast(f.dataType) for f in DAILY_SCHEMA.fields])
+    result = summary.city_climate_summary(daily)
+    out = output_dir(spark, "city_climate_summary", data_dir)
+    write_json_gzip(result, out)
+    return read_summary_json(spark, out, schema=result.schema)
 
 
 def raw_to_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +126,7 @@ def daily_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     read back with the fixed daily schema: NULL fields are omitted on write
     and come back NULL; dates, floats and non-ASCII text survive."""
     daily = read_table(spark, data_dir, "daily_readings").select(*DAILY_SCHEMA.fieldNames())
-    path = new_run_dir(spark, "daily-json")
+    path = output_dir(spark, "daily_json_roundtrip", data_dir)
     write_json_gzip(daily, path)
     return read_daily_json(spark, path)
 

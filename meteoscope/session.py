@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -53,3 +54,10 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def output_dir(spark: SparkSession, name: str, source: str) -> str:
+    """A stable folder under the work folder for the output of job ``name``
+    on input ``source``: rerunning the job replaces its earlier output."""
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return f"{work_dir(spark)}/outputs/{name}/{digest}"

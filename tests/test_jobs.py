@@ -96,7 +96,7 @@ def test_empty_input_keeps_schema(spark):
 
 
 def test_year_partitions_are_replaced_one_by_one(spark, scratch):
-    daily = extract.extract_daily_all_years(spark, sf_dir())
+    daily = extract.daily_all_years(spark, sf_dir())
     path = os.path.join(scratch, "by_year")
     extract.write_daily_by_year(daily, path)
     before = spark.read.parquet(path).groupBy("year").count().collect()
@@ -127,7 +127,7 @@ def test_deliveries_merge_idempotently(spark, scratch):
     readings.apply_delivery(spark, table, raw.where(t <= cut), "d1")
     readings.apply_delivery(spark, table, raw.where(t > cut), "d2")
     again = readings.apply_delivery(spark, table, raw.where(t > cut), "d2")
-    expected = readings.upsert_latest_readings(spark, sf_dir())
+    expected = readings.latest_readings(spark, sf_dir())
     key = lambda r: tuple(str(v) for v in r)
     assert sorted(map(key, again.collect())) == sorted(map(key, expected.collect()))
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from conftest import sf_dir
+from meteoscope.operators import summary
+from meteoscope.plans import extract
 from meteoscope.plans.catalog import QUERIES
 
 SKIP = {"visitor_forest_fit", "visitor_model_holdout_r2", "visitor_predictions", "visitor_predictions_csv",
@@ -24,14 +26,16 @@ def full_metadata(spark):
 
 
 def test_extract_pushes_filters_prunes_columns_and_broadcasts(spark):
-    p = plan(QUERIES["extract_daily"](spark, sf_dir()))
+    d = sf_dir()
+    p = plan(extract.build_daily(spark.read.parquet(f"{d}/observations.parquet"),
+                                 spark.read.parquet(f"{d}/city_stations.parquet")))
     assert "IsNull(qflag)" in p and "In(observation" in p and "GreaterThanOrEqual(date,20160101)" in p
     assert "BroadcastHashJoin" in p and "SortMergeJoin" not in p
     assert "mflag" not in p and "received_at" not in p
 
 
 def test_summary_scans_daily_rows_once(spark):
-    p = plan(QUERIES["city_climate_summary"](spark, sf_dir()))
+    p = plan(summary.city_climate_summary(spark.read.parquet(f"{sf_dir()}/daily_readings.parquet")))
     assert p.count("FileScan parquet") == 1
     assert "Join" not in p
 
