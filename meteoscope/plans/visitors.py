@@ -6,6 +6,8 @@ set; the forest scores the held-out rows (R²) and every complete 2017 row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +35,15 @@ def split_rows(spark: SparkSession, data_dir: str, by_city: bool = False) -> Dat
     """Complete rows of the training year with ``is_test`` and of the
     scoring year, with ``split`` in 'train', 'test' and 'score'."""
     rows = _rows(spark, data_dir)
+    lo, hi = dt.date(min(TRAIN_YEAR, SCORE_YEAR), 1, 1), dt.date(max(TRAIN_YEAR, SCORE_YEAR) + 1, 1, 1)
+    rows = rows.where((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi)))
+    year = F.year("date")
     mark = model.city_holdout() if by_city else model.row_holdout()
-    first = model.year_rows(rows, TRAIN_YEAR).withColumn("is_test", mark)
-    first = first.withColumn("split", F.when(F.col("is_test"), "test").otherwise("train"))
-    second = (model.year_rows(rows, SCORE_YEAR).withColumn("is_test", F.lit(None).cast("boolean"))
-              .withColumn("split", F.lit("score")))
-    return first.unionByName(second)
+    rows = (rows.where(year.isin(TRAIN_YEAR, SCORE_YEAR))
+            .withColumn("is_test", F.when(year == TRAIN_YEAR, mark)))
+    split = (F.when(year == SCORE_YEAR, F.lit("score"))
+             .when(F.col("is_test"), F.lit("test")).otherwise(F.lit("train")))
+    return rows.withColumn("split", split)
 
 
 def _standardized(spark: SparkSession, data_dir: str, by_city: bool = False) -> DataFrame:
