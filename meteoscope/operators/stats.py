@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoscope.functions.stats import (
@@ -126,3 +126,30 @@ def fitted_line(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x", y:
     return (points.join(coef, list(by), "left")
             .withColumn("fitted", F.col("slope") * F.col(x) + F.col("intercept"))
             .drop("slope", "intercept"))
+
+
+def _average_rank(col: str, by: Sequence[str]) -> F.Column:
+    """Rank of ``col`` within its group, ties sharing the mean of their ranks."""
+    first = F.rank().over(Window.partitionBy(*by).orderBy(F.col(col)))
+    ties = F.count(F.lit(1)).over(Window.partitionBy(*by, col))
+    return first + (ties - 1) / 2.0
+
+
+def rank_correlation(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x",
+                     y: str = "y") -> DataFrame:
+    """Spearman's rank correlation of x and y per group (ties get average
+    ranks) with its two-sided p-value from the t approximation, n - 2
+    degrees of freedom. NULL when n < 3 or either variable is constant.
+    Ranking sorts each group within one task; groups are series of cities."""
+    ranked = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+              .select(*by, _average_rank(x, by).alias("_rx"), _average_rank(y, by).alias("_ry")))
+    agg = ranked.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.regr_sxx("_ry", "_rx").alias("_sxx"), F.regr_syy("_ry", "_rx").alias("_syy"),
+        F.regr_sxy("_ry", "_rx").alias("_sxy"))
+    ok = (F.col("n") >= 3) & (F.col("_sxx") > 0) & (F.col("_syy") > 0)
+    rho = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(
+        F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))))))
+    out = agg.select(*by, "n", rho.alias("spearman_rho"))
+    return out.withColumn("p_value", F.when(F.col("spearman_rho").isNotNull(), two_sided_p_from_r(
+        F.col("spearman_rho"), (F.col("n") - 2).cast("double"))))

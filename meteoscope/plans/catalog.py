@@ -27,6 +27,7 @@ QUERIES: dict[str, Query] = {
     "country_climate_summary": summary.country_climate_summary,
     "daily_json_roundtrip": summary.daily_json_roundtrip,
     "summary_attrition": summary.summary_attrition,
+    "visitor_rank_correlation": hypothesis.visitor_rank_correlation,
     "scan_observations_csv": steps.scan_observations_csv,
     "scan_stations_csv": steps.scan_stations_csv,
     "scan_daily_json": summary.daily_json_roundtrip,

@@ -166,3 +166,9 @@ def climate_normality_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_summary_json(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the city summary as gzip JSON Lines, the input of the report job."""
     write_json_gzip(_summary(spark, data_dir), out_dir)
+
+
+def visitor_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman's rank correlation of visitors with each series' yearly mean,
+    robust to the few very large cities that dominate Pearson's r."""
+    return stats.rank_correlation(stats.series_points(_summary(spark, data_dir)))
