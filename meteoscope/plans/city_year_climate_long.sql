@@ -12,12 +12,11 @@ WITH means AS (
     WHERE d.date IS NOT NULL
     GROUP BY d.station, year(d.date)
 ), lines AS (
-    SELECT DISTINCT station, city, country, num_visitors, year(date) AS year
-    FROM daily_readings WHERE date IS NOT NULL
+    SELECT DISTINCT station, city, country, num_visitors FROM daily_readings
 )
-SELECT l.station, l.city, l.country, l.num_visitors, CAST(l.year AS INTEGER) AS year,
+SELECT l.station, l.city, l.country, l.num_visitors, CAST(s.year AS INTEGER) AS year,
        e.element,
        CASE e.element WHEN 'TMAX' THEN s.tmax WHEN 'TMIN' THEN s.tmin ELSE s.prcp END AS mean
 FROM lines l
-JOIN station_year s ON s.station = l.station AND s.year = l.year
+JOIN station_year s ON s.station = l.station
 CROSS JOIN (VALUES ('TMAX'), ('TMIN'), ('PRCP')) AS e(element)

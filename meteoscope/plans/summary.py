@@ -78,8 +78,14 @@ def yearly_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_year_climate_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The city summary in long form for every year present."""
-    per_year = summary.city_year_means(read_table(spark, data_dir, "daily_readings"))
+    """The city summary in long form: every distinct city line, every year
+    in which its station has rows, every element, with the station's yearly
+    mean of filled values (NULL keys kept as values)."""
+    daily = read_table(spark, data_dir, "daily_readings")
+    means = summary.yearly_station_means(daily).drop("n_rows")
+    lines = daily.select("station", "city", "country", "num_visitors").distinct()
+    per_year = lines.join(means, "station").select(
+        "station", "city", "country", "num_visitors", "year", "mean_tmax", "mean_tmin", "mean_prcp")
     return unpivot_columns(
         per_year, ["station", "city", "country", "num_visitors", "year"],
         {"mean_tmax": ("TMAX",), "mean_tmin": ("TMIN",), "mean_prcp": ("PRCP",)},
