@@ -32,8 +32,8 @@ def _extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_city_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean city dimension from the ``city_stations`` table, read with
-    its fixed five-column schema and written as one small parquet file to
-    this job's output folder for broadcast use; returned as written."""
+    its fixed five-column schema and written as one small parquet file to a
+    fresh output folder of this job, for broadcast use; returned as written."""
     raw = read_table(spark, data_dir, "city_stations").select(
         *[F.col(f.name).cast(f.dataType) for f in CITY_LIST_SCHEMA.fields])
     out = output_dir(spark, "load_city_stations", data_dir)

@@ -68,8 +68,8 @@ def run_extract(spark: SparkSession, observations_path: str, city_list_path: str
 def extract_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows for 2016-2017 from the ``observations`` and ``city_stations``
     tables of ``data_dir``: the raw lines are read with the fixed raw schema,
-    the daily rows written as gzip JSON Lines to this job's output folder
-    (replacing the previous run) and returned as written."""
+    the daily rows written as gzip JSON Lines to a fresh output folder of this
+    job and returned as written."""
     raw = read_table(spark, data_dir, "observations").select(
         *[F.col(f.name).cast(f.dataType) for f in RAW_OBSERVATION_SCHEMA.fields])
     cities = read_table(spark, data_dir, "city_stations").select(
@@ -87,9 +87,9 @@ def daily_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_daily_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole-record extract written as parquet partitioned by year to
-    this job's output folder (a rerun replaces only the years it writes)
-    and returned as written."""
+    """The whole-record extract written as parquet partitioned by year to a
+    fresh output folder of this job (writing into an existing folder
+    replaces only the years written) and returned as written."""
     out = output_dir(spark, "extract_daily_all_years", data_dir)
     write_daily_by_year(daily_all_years(spark, data_dir), out)
     return spark.read.parquet(out).select(*DAILY_COLUMNS, F.col("year").cast("int"))

@@ -47,8 +47,8 @@ def report_from_points(points: DataFrame) -> DataFrame:
 def hypothesis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight statistics per series: the summary of the daily rows is written
     as gzip JSON Lines, read back as the report job reads it, tested, and
-    the numbered text report is written beside it (both replacing the
-    previous run); returns the results."""
+    the numbered text report is written beside it, in a fresh output folder
+    of this job; returns the results."""
     out = output_dir(spark, "hypothesis_report", data_dir)
     write_json_gzip(_summary(spark, data_dir), f"{out}/summary")
     return run_hypothesis_report(spark, f"{out}/summary", f"{out}/report")

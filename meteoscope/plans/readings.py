@@ -118,9 +118,10 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current table after merging the ``observations`` table, as one
-    delivery, into this job's versioned current table (applying it again
-    leaves the table unchanged)."""
+    delivery, into a versioned current table; the same delivery applied a
+    second time finds itself in the table's log and changes nothing."""
     table = output_dir(spark, "upsert_latest_readings", data_dir)
+    apply_delivery(spark, table, _obs(spark, data_dir), data_dir)
     return apply_delivery(spark, table, _obs(spark, data_dir), data_dir).select(
         *deliveries.KEY, "value", "qflag", "received_at", "n_deliveries")
 
@@ -132,8 +133,8 @@ def _ingested(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 
 
 def ingest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct valid raw lines, typed: ingested into the clean table,
-    partitioned by year, of this job's output folder and read back."""
+    """Distinct valid raw lines, typed: ingested into a clean table
+    partitioned by year, in a fresh output folder of this job, and read back."""
     clean, _ = _ingested(spark, data_dir)
     return spark.read.parquet(clean).select(*validation.RAW_COLUMNS)
 

@@ -36,8 +36,8 @@ def run_city_summary(spark: SparkSession, daily_dir: str, out_dir: str,
 def city_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six gap-filled yearly means per city line for 2016 and 2017: the daily
     rows are read with the fixed daily schema (measures as floats), the
-    summary is written as gzip JSON Lines to this job's output folder
-    (replacing the previous run) and returned as written."""
+    summary is written as gzip JSON Lines to a fresh output folder of this
+    job and returned as written."""
     daily = read_table(spark, data_dir, "daily_readings").select(
         *[F.col(f.name).cast(f.dataType) for f in DAILY_SCHEMA.fields])
     result = summary.city_climate_summary(daily)

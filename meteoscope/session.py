@@ -57,7 +57,8 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 def output_dir(spark: SparkSession, name: str, source: str) -> str:
-    """A stable folder under the work folder for the output of job ``name``
-    on input ``source``: rerunning the job replaces its earlier output."""
+    """A fresh folder for one run of job ``name`` on input ``source``, under
+    a folder per job and input. Each run gets its own folder, so a result
+    returned earlier keeps reading the files it was written to."""
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{work_dir(spark)}/outputs/{name}/{digest}"
+    return f"{work_dir(spark)}/outputs/{name}/{digest}/run-{uuid.uuid4().hex[:12]}"
