@@ -4,7 +4,8 @@
 micro-batch writes the rows it changed into its own ``batch_id=<n>`` folder,
 overwriting that folder, so a batch replayed after a restart rewrites the
 same rows and nothing is counted twice. Readers take, per key, the rows of
-the highest batch that touched it.
+the highest batch that touched it. ``compact_upsert_log`` writes the current
+table as a base snapshot so that readers scan only the batches after it.
 """
 
 from __future__ import annotations
@@ -44,19 +45,53 @@ def upsert_batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] |
     return write
 
 
-def read_upserted(spark: SparkSession, path: str, key: Sequence[str], schema=None) -> DataFrame:
-    """The current table of an upsert log: per key, the rows written by the
-    latest batch that touched the key (several rows when one key fans out,
-    as a station-day does to its cities)."""
+def _latest_base(spark: SparkSession, path: str) -> int | None:
+    try:
+        return spark.read.parquet(f"{path}/_base_log").agg(F.max("upto")).first()[0]
+    except Exception:  # never compacted
+        return None
+
+
+def _log_rows(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Rows of the newest base snapshot (as batch ``upto``) and of every
+    batch after it; older batch folders are skipped by partition pruning."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
+    upto = _latest_base(spark, path)
     log = reader.parquet(path)
+    if upto is None:
+        return log
+    base = spark.read.parquet(f"{path}/_base/upto={upto:012d}").withColumn("batch_id", F.lit(upto))
+    return base.unionByName(log.where(F.col("batch_id") > upto))
+
+
+def read_upserted(spark: SparkSession, path: str, key: Sequence[str], schema=None) -> DataFrame:
+    """The current table of an upsert log: per key, the rows written by the
+    latest batch that touched the key (several rows when one key fans out,
+    as a station-day does to its cities)."""
+    log = _log_rows(spark, path, schema)
     w = Window.partitionBy(*key)
     latest = log.withColumn("_last", F.max("batch_id").over(w))
     return latest.where(F.col("batch_id") == F.col("_last")).drop("batch_id", "_last")
 
 
+def compact_upsert_log(spark: SparkSession, path: str, key: Sequence[str]) -> int:
+    """Write the current table of an upsert log as a base snapshot covering
+    every batch so far, then record it; later reads start from the snapshot
+    and scan only newer batches. Safe while the stream keeps writing: a
+    batch committed during compaction has a higher id and is read on top.
+    Returns the batch id the snapshot covers."""
+    upto = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    snapshot = _log_rows(spark, path).where(F.col("batch_id") <= upto)
+    w = Window.partitionBy(*key)
+    current = (snapshot.withColumn("_last", F.max("batch_id").over(w))
+               .where(F.col("batch_id") == F.col("_last")).drop("batch_id", "_last"))
+    current.write.mode("overwrite").parquet(f"{path}/_base/upto={upto:012d}")
+    spark.createDataFrame([(int(upto),)], "upto long").write.mode("append").parquet(f"{path}/_base_log")
+    return int(upto)
+
+
 def run_to_completion(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input and stop;
     raise its error if it failed."""
