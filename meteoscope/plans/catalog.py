@@ -49,7 +49,7 @@ QUERIES: dict[str, Query] = {
     "join_group_mean_left": summary.gap_filled_daily,
     "join_yearly_means": steps.join_yearly_means,
     "join_years_multikey": summary.city_climate_summary,
-    "pivot_elements": steps.element_pivot,
+    "pivot_elements": readings.station_day_pivot,
     "pick_one_reading": steps.pick_one_reading,
     "yearly_means": summary.yearly_station_means,
     "distinct_city_rows": steps.distinct_city_rows,

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from meteoscope.functions.dates import parse_compact_date, year_bounds
 from meteoscope.operators import filters, imputation, stats, summary
-from meteoscope.operators.reshape import station_day_pivot
 from meteoscope.plans.hypothesis import hypothesis_report, report_text
 from meteoscope.schemas import CITY_LIST_SCHEMA, RAW_OBSERVATION_SCHEMA
 from meteoscope.session import new_run_dir
@@ -24,7 +23,7 @@ from meteoscope.sources.readers import (
     read_summary_json,
     read_table,
 )
-from meteoscope.sources.writers import write_json_gzip, write_text_lines
+from meteoscope.sources.writers import write_csv, write_json_gzip, write_text_lines
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +38,7 @@ def scan_observations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw readings written as headerless CSV and scanned back with the
     fixed eight-column schema (the form the extract job reads)."""
     path = new_run_dir(spark, "raw-csv")
-    _obs(spark, data_dir).select(*RAW_OBSERVATION_SCHEMA.fieldNames()).write.csv(path)
+    write_csv(_obs(spark, data_dir).select(*RAW_OBSERVATION_SCHEMA.fieldNames()), path)
     return read_observations_csv(spark, path)
 
 
@@ -47,8 +46,7 @@ def scan_stations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city list written as headerless UTF-8 CSV and scanned back with
     its fixed five-column schema; empty fields come back NULL."""
     path = new_run_dir(spark, "cities-csv")
-    read_table(spark, data_dir, "city_stations").select(*CITY_LIST_SCHEMA.fieldNames()) \
-        .write.option("encoding", "UTF-8").csv(path)
+    write_csv(read_table(spark, data_dir, "city_stations").select(*CITY_LIST_SCHEMA.fieldNames()), path)
     return read_city_list_csv(spark, path)
 
 
@@ -182,8 +180,3 @@ def two_sample_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled two-sample t-test of each series' x against visitors."""
     pts = stats.series_points(summary.city_climate_summary(_daily(spark, data_dir)))
     return stats.two_sample_ttest(pts)
-
-
-def element_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station-day pivot of the three elements over every year."""
-    return station_day_pivot(_obs(spark, data_dir))

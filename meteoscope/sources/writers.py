@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# CSV writer settings that keep text exactly: quotes escaped by doubling,
+# and no trimming of leading or trailing white space (trimmed by default).
+CSV_TEXT_OPTIONS = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def write_json_gzip(df: DataFrame, path: str) -> None:
     """Overwrite a folder with gzip JSON Lines; NULL fields are omitted and
@@ -15,14 +23,19 @@ def write_json_gzip(df: DataFrame, path: str) -> None:
 def write_csv_with_header(df: DataFrame, path: str) -> None:
     """Overwrite a folder with CSV part files, each with a header row. Text
     holding commas or quotes is quoted; NULL becomes an empty field while an
-    empty string is written as ``""``."""
+    empty string is written as ``""``; leading and trailing spaces are kept."""
     (df.write.mode("overwrite")
+     .options(**CSV_TEXT_OPTIONS)
      .option("header", True)
-     .option("escape", '"')
      .option("dateFormat", "yyyy-MM-dd")
      .csv(path))
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Overwrite a folder with headerless CSV, keeping text exactly."""
+    df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS).csv(path)
+
+
 def write_partitioned_by_year(df: DataFrame, path: str, year_col: str = "year",
                               fmt: str = "parquet") -> None:
     """Write rows partitioned by year. Dynamic partition overwrite replaces
