@@ -34,22 +34,31 @@ def listed_cities(cities: DataFrame) -> DataFrame:
     return cities.where(known_station("station")).select(*CITY_KEYS)
 
 
-def join_cities(readings: DataFrame, cities: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def city_dimension(cities: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
+    """The listed city lines, broadcast when their count is within the bound."""
+    return broadcast_if_small(listed_cities(cities), max_rows)
+
+
+def join_cities(readings: DataFrame, cities: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                dim: tuple[DataFrame, bool] | None = None) -> DataFrame:
     """Inner join of station-keyed rows to every listed city line on exact
     station text. A station shared by two cities, or a repeated city line,
-    repeats the row; unlisted stations drop out."""
-    dim, _ = broadcast_if_small(listed_cities(cities), max_rows)
-    return readings.join(dim, "station", "inner")
+    repeats the row; unlisted stations drop out. ``dim`` reuses a size
+    decision already made by ``city_dimension``."""
+    table, _ = dim or city_dimension(cities, max_rows)
+    return readings.join(table, "station", "inner")
 
 
 def keep_listed_stations(readings: DataFrame, cities: DataFrame,
-                         max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                         max_rows: int = MAX_BROADCAST_ROWS,
+                         dim: tuple[DataFrame, bool] | None = None) -> DataFrame:
     """Semi-join on station before an aggregation, so unlisted stations never
-    reach the shuffle. Only done when the station list can be broadcast;
+    reach the shuffle. Only done when the city list can be broadcast;
     otherwise the later inner join does the filtering."""
-    stations = listed_cities(cities).select("station").distinct()
-    dim, ok = broadcast_if_small(stations, max_rows)
-    return readings.join(dim, "station", "left_semi") if ok else readings
+    table, small = dim or city_dimension(cities, max_rows)
+    if not small:
+        return readings
+    return readings.join(F.broadcast(table.select("station").distinct()), "station", "left_semi")
 
 
 def clean_city_list(cities: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoscope.functions.dates import parse_compact_date
-from meteoscope.operators.dimension import join_cities, keep_listed_stations
+from meteoscope.operators.dimension import city_dimension, join_cities, keep_listed_stations
 from meteoscope.operators.filters import (
     filter_date_text_range,
     filter_elements,
@@ -48,10 +48,11 @@ def build_daily(observations: DataFrame, cities: DataFrame, start: str | None =
         obs = obs.where(parse_compact_date("date").isNotNull())
     else:
         obs = obs.transform(lambda d: filter_date_text_range(d, start, end))
-    obs = keep_listed_stations(obs, cities)
+    dim = city_dimension(cities)
+    obs = keep_listed_stations(obs, cities, dim=dim)
     wide = pivot_elements(obs, keys=("station", "date"), elements=elements)
     wide = wide.withColumn("date", parse_compact_date("date"))
-    return join_cities(wide, cities).select(
+    return join_cities(wide, cities, dim=dim).select(
         "station", *sorted(elements.values()), "date", "city", "country", "num_visitors")
 
 
