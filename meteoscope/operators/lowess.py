@@ -72,12 +72,13 @@ def _local_fit(sums: str, y0: Column) -> Column:
 
 def _series_arrays(points: DataFrame, by: Sequence[str], frac: float) -> DataFrame:
     """One row per series: the points sorted by x, as arrays, with the
-    neighbourhood size k = floor(frac * n) clamped to [2, n]."""
+    neighbourhood size k = floor(frac * n) clamped to [2, n] (so 1 for a
+    single point, whose fit is then its own y)."""
     p = (points.groupBy(*by)
          .agg(F.sort_array(F.collect_list(F.struct(F.col("x").alias("x"), F.col("y").alias("y"))))
               .alias("p")))
     n = F.size("p")
-    k = F.greatest(F.lit(2), F.least(n, F.floor(F.lit(frac) * n + F.lit(1e-10)).cast("int")))
+    k = F.least(n, F.greatest(F.lit(2), F.floor(F.lit(frac) * n + F.lit(1e-10)).cast("int")))
     return p.select(*by, F.col("p.x").alias("xs"), F.col("p.y").alias("ys"),
                     F.expr("transform(p, _ -> 1D)").alias("rho"), k.alias("k"), n.alias("n"))
 

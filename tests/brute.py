@@ -96,7 +96,7 @@ def lowess(x, y, frac=2.0 / 3.0, iterations=3):
     """Direct O(n^2) LOWESS with the same edge rules as the operator."""
     x, y = np.asarray(x, float), np.asarray(y, float)
     n = len(x)
-    k = max(2, min(n, int(math.floor(frac * n + 1e-10))))
+    k = min(n, max(2, int(math.floor(frac * n + 1e-10))))
     rho = np.ones(n)
     fitted = np.zeros(n)
     for it in range(iterations + 1):

@@ -132,3 +132,12 @@ def test_lowess_smooth_matches_direct_computation(spark, folder):
             assert math.isclose(r.fitted, e, rel_tol=1e-9, abs_tol=1e-6)
             est = approx[(r.element, r.year, r.station, r.city, r.country, r.y)]
             assert abs(est - e) <= 0.01 * span + 1e-9
+
+
+def test_lowess_tiny_series(spark):
+    one = _points(spark, [3.0], [7.0], "TMAX")
+    two = _points(spark, [1.0, 2.0], [5.0, 9.0], "TMIN")
+    for fn in (lowess.lowess, lowess.lowess_approx):
+        got = {(r.element, r.x): r.fitted for r in fn(one.unionByName(two), ["element", "year"]).collect()}
+        assert got[("TMAX", 3.0)] == 7.0
+        assert got[("TMIN", 1.0)] == 5.0 and got[("TMIN", 2.0)] == 9.0
