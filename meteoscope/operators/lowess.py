@@ -61,13 +61,13 @@ def _local_fit(sums: str, y0: Column) -> Column:
     """Intercept of the weighted least-squares line of y on the offsets."""
     s = F.col(sums)
     nw, sw = s["nw"], s["sw"]
-    mu = s["swu"] / sw
-    my = s["swy"] / sw
-    var_u = s["swuu"] / sw - mu * mu
-    cov = s["swuy"] / sw - mu * my
+    mu = F.try_divide(s["swu"], sw)
+    my = F.try_divide(s["swy"], sw)
+    var_u = F.try_divide(s["swuu"], sw) - mu * mu
+    cov = F.try_divide(s["swuy"], sw) - mu * my
     return (F.when(nw < 2, y0)
             .when(var_u <= EPS, my)
-            .otherwise(my - cov / var_u * mu))
+            .otherwise(my - F.try_divide(cov, var_u) * mu))
 
 
 def _series_arrays(points: DataFrame, by: Sequence[str], frac: float) -> DataFrame:

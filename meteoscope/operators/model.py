@@ -115,7 +115,7 @@ def r2_score(scored: DataFrame, label: str = LABEL, prediction: str = "predictio
                      F.sum((y - F.col(prediction)) ** 2).alias("sse"),
                      F.var_pop(y).alias("vy"))
     return agg.select("n", F.when(F.col("vy") > 0,
-                                  1 - F.col("sse") / (F.col("vy") * F.col("n"))).alias("r2"))
+                                  1 - F.try_divide(F.col("sse"), F.col("vy") * F.col("n"))).alias("r2"))
 
 
 def least_squares(train: DataFrame, features: Sequence[str] = FEATURES,
