@@ -9,7 +9,8 @@ JVM. No pair of points is ever materialised as a row.
 
 The exact fit costs O(n log n) per point, O(n^2 log n) per series and pass.
 ``lowess_approx`` fits only at up to ``anchors`` points per series and
-interpolates linearly between them, costing O(n * anchors) per pass.
+interpolates linearly between them, costing O(n * anchors) per pass; the
+anchors are a narrow table spread over tasks like the points.
 
 Edge rules: a zero radius gives tied points weight rho_j; fewer than two
 weights above 1e-12 return y_i; a weighted variance of offsets at most
@@ -26,8 +27,9 @@ from pyspark.sql import functions as F
 
 from meteoscope.session import work_dir
 
-# Largest series handled by the exact fit; its arrays are broadcast.
+# Largest series handled by the exact fit, and most points broadcast in all.
 MAX_EXACT_POINTS = 50_000
+MAX_BROADCAST_POINTS = 2_000_000
 EPS = 1e-12
 
 
@@ -99,12 +101,17 @@ def _robustness(fitted: DataFrame, by: Sequence[str], arrays: DataFrame) -> Data
     return arrays.join(res, list(by)).withColumn("rho", F.col("rho_new")).drop("rho_new")
 
 
-def _check_size(arrays: DataFrame, limit: int) -> None:
-    biggest = arrays.agg(F.max("n")).first()[0] or 0
-    if biggest > limit:
+def _check_size(arrays: DataFrame, limit: int | None, total_limit: int = MAX_BROADCAST_POINTS) -> None:
+    """The arrays are broadcast: bound the largest series (for the exact fit)
+    and the points of all series together."""
+    biggest, total = arrays.agg(F.max("n"), F.sum("n")).first()
+    biggest, total = biggest or 0, total or 0
+    if limit is not None and biggest > limit:
         raise ValueError(
             f"a series has {biggest} points, more than {limit} for the exact fit; "
             "use lowess_approx for long series")
+    if total > total_limit:
+        raise ValueError(f"{total} points in all series, more than {total_limit} to broadcast")
 
 
 def _stable(df: DataFrame) -> DataFrame:
@@ -144,9 +151,11 @@ def lowess_approx(points: DataFrame, by: Sequence[str], frac: float = 2.0 / 3.0,
         a -> IF(size(a) <= {anchors}, a, array_distinct(transform(sequence(0, {anchors} - 1),
                i -> element_at(a, 1 + CAST(round(i * (size(a) - 1) / ({anchors} - 1D)) AS INT))))))""")
     arrays = _stable(arrays.withColumn("ax", pick))
+    _check_size(arrays, None)
+    anchor_points = _stable(arrays.select(*by, F.explode("ax").alias("x0")))
     fitted = None
     for it in range(iterations + 1):
-        at_anchors = (arrays.select(*by, "xs", "ys", "rho", "k", F.explode("ax").alias("x0"))
+        at_anchors = (anchor_points.join(F.broadcast(arrays.drop("ax")), list(by))
                       .withColumn("_sums", _local_sums("x0"))
                       .withColumn("f0", _local_fit("_sums", F.expr("element_at(ys, CAST(array_position(xs, x0) AS INT))")))
                       .groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("x0", "f0"))).alias("af")))
