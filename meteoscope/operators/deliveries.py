@@ -2,9 +2,9 @@
 
 The same station, day and element may arrive many times. Every aggregate
 here is keyed by (station, date text, element) and uses only functions with
-map-side partial aggregation (``min_by``/``max_by``, counts, distinct
-counts), so a hot key re-delivered thousands of times is collapsed inside
-each map task before the shuffle.
+map-side partial aggregation (counts, distinct counts, minima and maxima of
+packed keys, ``min_by`` over a struct ordering), so a hot key re-delivered
+thousands of times is collapsed inside each map task before the shuffle.
 """
 
 from __future__ import annotations
@@ -32,21 +32,47 @@ def duplicate_readings(raw: DataFrame) -> DataFrame:
             .where(F.col("n_lines") > 1))
 
 
+# Packing (arrival time, value) into one exact decimal orders it like the
+# pair: value + 2^31 fills the low 32 bits, arrival microseconds the rest.
+_SHIFT = 2 ** 32
+_OFFSET = 2 ** 31
+
+
+def _packed(t: Column, v: Column) -> Column:
+    shift = F.lit(_SHIFT).cast("decimal(38,0)")
+    return t.cast("decimal(38,0)") * shift + v.cast("decimal(38,0)")
+
+
+def _unpacked_value(key: Column) -> Column:
+    return F.pmod(key, F.lit(_SHIFT).cast("decimal(38,0)")).cast("long")
+
+
 def reading_corrections(raw: DataFrame) -> DataFrame:
     """Keys whose lines hold at least two distinct values, with the first and
-    last delivered values (ties on arrival time: the smaller value)."""
+    last delivered values (ties on arrival time: the smaller value).
+
+    The first value is the minimum of (arrival, value) and the last the
+    maximum of (arrival, -value), each packed into one decimal, so the
+    aggregation keeps fixed-width buffers and runs hash-based with map-side
+    partial aggregation."""
     kept = _key_present(raw.select(*KEY, "value", "received_at")).where(F.col("value").isNotNull())
     t = F.unix_micros("received_at")
-    first_order = F.struct(t.alias("t"), F.col("value").alias("v"))
-    last_order = F.struct(t.alias("t"), (-F.col("value").cast("long")).alias("v"))
-    return (kept.groupBy(*KEY)
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.countDistinct("value").alias("n_values"),
-                 F.min_by("value", first_order).alias("first_value"),
-                 F.max_by("value", last_order).alias("last_value"),
-                 F.min("received_at").alias("first_received"),
-                 F.max("received_at").alias("last_received"))
-            .where(F.col("n_values") >= 2))
+    v = F.col("value").cast("long") + _OFFSET
+    first_key = _packed(t, v)
+    last_key = _packed(t, F.lit(_SHIFT - 1) - v)
+    agg = (kept.groupBy(*KEY)
+           .agg(F.count(F.lit(1)).alias("n_lines"),
+                F.countDistinct("value").alias("n_values"),
+                F.min(first_key).alias("_first"),
+                F.max(last_key).alias("_last"),
+                F.min("received_at").alias("first_received"),
+                F.max("received_at").alias("last_received"))
+           .where(F.col("n_values") >= 2))
+    return agg.select(
+        *KEY, "n_lines", "n_values",
+        (_unpacked_value(F.col("_first")) - _OFFSET).cast("int").alias("first_value"),
+        (F.lit(_SHIFT - 1) - _unpacked_value(F.col("_last")) - _OFFSET).cast("int").alias("last_value"),
+        "first_received", "last_received")
 
 
 def delivery_rank() -> Column:

@@ -67,3 +67,18 @@ def test_empty_inputs_give_empty_results_with_schema(spark):
     assert s.count() == 0 and len(s.columns) == 10
     r = report_from_points(stats.series_points(s))
     assert r.count() == 0 and "t_p" in r.columns
+
+
+def test_corrections_break_arrival_ties_by_smaller_value(spark):
+    from meteoscope.operators import deliveries
+    t1, t2 = dt.datetime(2016, 1, 2, 3, 0), dt.datetime(2016, 1, 5, 0, 0)
+    lines = spark.createDataFrame(
+        [("S1", "20160101", "TMAX", 30, t1), ("S1", "20160101", "TMAX", -40, t1),
+         ("S1", "20160101", "TMAX", 50, t2), ("S1", "20160101", "TMAX", -60, t2),
+         ("S2", "20160101", "TMIN", 7, t1), ("S2", "20160101", "TMIN", 7, t2)],
+        "station string, date string, observation string, value int, received_at timestamp")
+    got = {r.station: r for r in deliveries.reading_corrections(lines).collect()}
+    assert set(got) == {"S1"}
+    r = got["S1"]
+    assert (r.n_lines, r.n_values, r.first_value, r.last_value) == (4, 4, -40, -60)
+    assert (r.first_received, r.last_received) == (t1, t2)
