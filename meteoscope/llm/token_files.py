@@ -11,9 +11,9 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -101,43 +101,59 @@ class Codes:
         return out
 
 
-# White space other than ASCII's; a text with any is encoded as one piece.
-RARE_SPACE = re.compile(
-    "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+# What needs the tokenizer's own normalisation: white space other than ASCII's,
+# and the one letter whose lower case depends on its place.
+SPECIAL = re.compile(
+    "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u03a3]")
+MARKS = ".,;:!?#$%&*|"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins text across white space.
+    """Encodes texts word by word and remembers the ids of up to ``limit`` words.
 
-    The ids of up to ``limit`` words are remembered; the others of a text are
-    encoded together.
+    For tokenizers that lower the case, drop white space and never join
+    letters with punctuation, so a word is encoded as its letters and the marks
+    behind them. Texts this cannot be said of are encoded whole.
     """
 
     def __init__(self, path: str, limit: int = 700_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
-        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        self.tokenizer.encode_special_tokens = True
+        self.whole, self.word = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = self.word.encode_special_tokens = True
+        self.word.normalizer = normalizers.Sequence([])
         self.known: dict[str, bytes] = {}
+        self.limit = limit
+
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        made = self.word.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids, of = np.array(made.ids, np.uint32), np.array(made.word_ids, np.int64)
+        start = 0
+        for end in np.searchsorted(of, np.arange(len(words)), "right").tolist():
+            yield ids[start:end].tobytes()
+            start = end
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words not known yet."""
+        halves = {w: (s, w[len(s):]) for w in words if (s := w.rstrip(MARKS)) != w and s.isalpha()}
+        parts = {p for pair in halves.values() for p in pair} | (words - halves.keys())
+        new = {p: self.known[p] for p in parts if p in self.known}
+        if missing := list(parts - new.keys()):
+            new.update(zip(missing, self._encode(missing)))
+        new.update({w: new[s] + new[marks] for w, (s, marks) in halves.items()})
+        if len(self.known) < self.limit:
+            self.known.update(new)
+        return new
 
     def __call__(self, text: str) -> np.ndarray:
-        if not text.isascii() and RARE_SPACE.search(text):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, np.uint32)
-        words, known = text.split(), self.known
-        new = {w: b"" for w in words if w not in known}
-        if new:
-            made = self.tokenizer.encode(list(new), is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(made.ids, np.uint32)
-            ends = np.searchsorted(np.array(made.word_ids, np.int64), np.arange(len(new)), "right")
-            start = 0
-            for word, end in zip(new, ends.tolist()):
-                new[word], start = ids[start:end].tobytes(), end
-            if len(known) < self.limit:
-                known.update(new)
-            else:
-                known = ChainMap(new, known)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
+        if not text.isascii() and (SPECIAL.search(text) or not is_normalized("NFC", text)):
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
+        words = text.lower().split()
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            new = self._learn({w for w, known in zip(words, ids) if known is None})
+            ids = [new[w] if known is None else known for w, known in zip(words, ids)]
+        return np.frombuffer(b"".join(ids), np.uint32)
 
 
 @lru_cache(2)
