@@ -200,11 +200,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = 2,
      .write.parquet(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, broadcast_rows: int = 200_000) -> DataFrame:
     """One row per document of token files, in whatever order.
 
     Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
-    and ``ids``.
+    and ``ids``. The places where file rows start are broadcast to them up to
+    ``broadcast_rows`` rows and joined by shuffle beyond.
     """
     files = spark.read.schema(
         "shard int, run int, doc_id array<long>, ends array<long>, codes binary").parquet(path)
@@ -216,6 +217,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         Window.partitionBy("shard").orderBy("run").rowsBetween(*before)), F.lit(0)))
     starts = runs.join(shards, "shard").select(
         "shard", "run", (F.col("__shard") + F.col("__run")).alias("start"))
+    if files.count() <= broadcast_rows:
+        starts = F.broadcast(starts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
