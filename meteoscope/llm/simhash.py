@@ -74,18 +74,17 @@ def bit_counts(prints: DataFrame) -> tuple[int, np.ndarray]:
     return int(cells[-1]), cells[:-1].reshape(BITS, BITS)
 
 
-def group_bits(n: int, both: np.ndarray, parts: int) -> list[list[int]]:
-    """Deal the bits to ``parts`` groups of near-equal size, correlated bits
-    together."""
+def group_bits(n: int, both: np.ndarray, sizes: tuple[int, ...]) -> list[list[int]]:
+    """Deal the bits to groups of the given sizes, correlated bits together."""
     share = both / max(n, 1)
     p = share.diagonal()
     spread = np.sqrt(np.maximum(p * (1 - p), 1e-9))
     tie = np.abs(share - np.outer(p, p)) / np.outer(spread, spread)
     left, groups = set(range(BITS)), []
-    for k in range(parts):
+    for size in sizes:
         group = [max(sorted(left), key=lambda i: sum(tie[i, j] for j in left if j != i))]
         left -= set(group)
-        while len(group) < BITS // parts + (k < BITS % parts):
+        while len(group) < size:
             group.append(max(sorted(left), key=lambda i: tie[i, group].sum()))
             left.remove(group[-1])
         groups.append(group)
@@ -97,8 +96,8 @@ def thresholds(n: int, both: np.ndarray, groups: list[list[int]], max_bits: int)
 
     Two fingerprints within ``max_bits`` are within the threshold of some
     group as long as the thresholds add up to ``max_bits - groups + 1``.
-    Dynamic programming takes the cheapest such split: keys written plus
-    pairs expected, from how often two fingerprints differ in each bit.
+    Dynamic programming takes the cheapest such split: keys written plus four
+    times the pairs expected, from how often two fingerprints differ in each bit.
     """
     p = both.diagonal() / max(n, 1)
     differ = 2 * p * (1 - p)
@@ -107,7 +106,7 @@ def thresholds(n: int, both: np.ndarray, groups: list[list[int]], max_bits: int)
         at = np.array([1.0])
         for q in differ[group]:
             at = np.convolve(at, [1 - q, q])
-        cost = {-1: 0.0} | {t: n * comb(len(group), t) + n * n / 2 * at[:t + 1].sum()
+        cost = {-1: 0.0} | {t: n * comb(len(group), t) + 2 * n * n * at[:t + 1].sum()
                             for t in range(max_bits + 1)}
         step: dict[int, tuple[float, list[int]]] = {}
         for total, (spent, chosen) in best.items():
@@ -133,16 +132,18 @@ def _links(ids: np.ndarray, fps: np.ndarray, max_bits: int) -> Iterator[tuple]:
                 ids, fps = ids[~near], fps[~near]
 
 
-def link_close(prints: DataFrame, max_bits: int = 4, parts: int = 3,
+def link_close(prints: DataFrame, max_bits: int = 4, sizes: tuple[int, ...] = (16, 24, 24),
                block: int = 2048) -> DataFrame:
     """Links ``a, b`` that join all fingerprints within ``max_bits`` bits.
 
     ``prints`` has distinct ``fp`` and an ``id``. Two fingerprints have a
     chain of links between them exactly if a chain of close pairs does; a
-    dense group gets one link per member, not one per pair.
+    dense group gets one link per member, not one per pair. ``sizes`` are those
+    of the groups of bits: a small one to match exactly, larger ones that still
+    tell fingerprints apart when some of their bits are ignored.
     """
     n, both = bit_counts(prints)
-    groups = group_bits(n, both, parts)
+    groups = group_bits(n, both, sizes)
     masks = []
     for group, t in zip(groups, thresholds(n, both, groups, max_bits)):
         # Within distance t of each other: equal once some t bits are ignored.
@@ -177,8 +178,7 @@ def link_close(prints: DataFrame, max_bits: int = 4, parts: int = 3,
         compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
-                    parts: int = 3) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are not read.
@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
     prints = staged(map_texts(docs, lambda t: (fingerprint(t, shingle),), {"fp": "long"}), "simhash")
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("id"))
     known = staged(classes.where("id IS NOT NULL"), "simhash-classes")
-    roots = connected_components(link_close(known, max_bits, parts))
+    roots = connected_components(link_close(known, max_bits))
     groups = known.join(roots.withColumnRenamed("node", "id"), "id", "left").select(
         "fp", F.coalesce("root", "id").alias("component_id"))
     return prints.join(groups, "fp", "left").select("doc_id", "fp", "component_id")
