@@ -138,7 +138,7 @@ def window_prints(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
     return out[0], out[1]
 
 
-def repeated_spans(docs: DataFrame, window: int = 50, rounds: int = 6,
+def repeated_spans(docs: DataFrame, window: int = 50, rounds: int = 5,
                    broadcast_rows: int = 200_000) -> DataFrame:
     """Where documents repeat a passage of a document with a smaller ``doc_id``.
 
@@ -164,7 +164,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, rounds: int = 6,
                     ids.append(doc_id)
                     codes.append(word_codes(words))
                     size += len(words)
-                if codes and (size > 500_000 or i == batch.num_rows):
+                if codes and (size > 200_000 or i == batch.num_rows):
                     for text_no, place, name, a, b in marks(codes, window, rounds):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.array(ids)[text_no]), pa.array(name.view(np.int64)),
@@ -204,7 +204,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, rounds: int = 6,
     return repeats.unionByName(copies.select("doc_id", F.array(F.lit(-1)).alias("windows")))
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 50, rounds: int = 6,
+def drop_repeated_passages(docs: DataFrame, window: int = 50, rounds: int = 5,
                            broadcast_rows: int = 200_000) -> DataFrame:
     """Each document without the words that repeat an earlier document.
 
