@@ -112,18 +112,23 @@ def marks(codes: list[np.ndarray], window: int, rounds: int) -> Iterator[tuple[n
     yield bare, np.full(len(bare), -1), np.zeros(len(bare), np.uint64), np.zeros(len(bare), int), sizes[bare] - window
 
 
-def open_windows(place: np.ndarray, first: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
-    """The windows, of ``n``, that hold none but the given marks."""
+def open_spans(place: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The windows of a text that hold none but the given marks, as rows of
+    first window and end."""
     order = np.lexsort((first, place))
     place, first, last = place[order], first[order], last[order]
     follows = np.append(False, (place[1:] <= place[:-1] + 1) & (place[1:] >= 0) & (place[:-1] >= 0))
     starts = np.flatnonzero(~follows)
+    spans = np.stack([first[starts], last[np.append(starts[1:], len(place)) - 1] + 1], axis=1)
+    return spans[spans[:, 0] < spans[:, 1]]
+
+
+def in_spans(spans: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` places the spans cover."""
     change = np.zeros(n + 1, int)
-    a, b = first[starts], last[np.append(starts[1:], len(place)) - 1] + 1
-    some = a < b
-    np.add.at(change, a[some], 1)
-    np.add.at(change, b[some], -1)
-    return np.flatnonzero(np.cumsum(change[:n]) > 0)
+    np.add.at(change, spans[:, 0], 1)
+    np.add.at(change, spans[:, 1], -1)
+    return np.cumsum(change[:n]) > 0
 
 
 def window_prints(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +143,7 @@ def window_prints(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
     return out[0], out[1]
 
 
-def repeated_spans(docs: DataFrame, window: int = 50, rounds: int = 5,
+def repeated_spans(docs: DataFrame, window: int = 50, rounds: int = 6,
                    broadcast_rows: int = 200_000) -> DataFrame:
     """Where documents repeat a passage of a document with a smaller ``doc_id``.
 
@@ -180,15 +185,26 @@ def repeated_spans(docs: DataFrame, window: int = 50, rounds: int = 5,
     facts = ["place", "first", "last"]
     possible = named.join(shared, "name").select("doc_id", *facts).unionByName(
         marked.where("place < 0").select("doc_id", *facts))
-    possible = staged(possible.groupBy("doc_id").agg(F.collect_list(F.struct(*facts)).alias("marks"))
-                      .select("doc_id", *(F.col("marks")[c].alias(c) for c in facts)), "possible")
+    possible = possible.groupBy("doc_id").agg(F.collect_list(F.struct(*facts)).alias("marks")).select(
+        "doc_id", *(F.col("marks")[c].alias(c) for c in facts))
+
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [open_spans(*(x.values.to_numpy() for x in row)).ravel()
+                     for row in zip(*batch.columns[1:])]
+            some = np.array([len(x) > 0 for x in spans], bool)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(spans, pa.list_(pa.int32()))], ["doc_id", "spans"]).filter(
+                pa.array(some))
+
+    possible = staged(possible.mapInArrow(span, "doc_id long, spans array<int>"), "possible")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, *found in zip(*(
-                    c.to_pylist() if k < 2 else c for k, c in enumerate(batch.columns))):
+            for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
                 words = text.split()
-                at = open_windows(*(x.values.to_numpy() for x in found), len(words) - window + 1)
+                at = np.flatnonzero(in_spans(spans.values.to_numpy().reshape(-1, 2),
+                                             len(words) - window + 1))
                 a, b = window_prints(word_codes(words), window)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(a[at].view(np.int64)), pa.array(b[at].view(np.int64)),
@@ -204,7 +220,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, rounds: int = 5,
     return repeats.unionByName(copies.select("doc_id", F.array(F.lit(-1)).alias("windows")))
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 50, rounds: int = 5,
+def drop_repeated_passages(docs: DataFrame, window: int = 50, rounds: int = 6,
                            broadcast_rows: int = 200_000) -> DataFrame:
     """Each document without the words that repeat an earlier document.
 
@@ -227,11 +243,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, rounds: int = 5,
                 n = len(words)
                 if starts.is_valid and n >= window:
                     at = starts.values.to_numpy()
-                    gone = np.zeros(n + 1, int)
-                    np.add.at(gone, at[at >= 0], 1)
-                    np.add.at(gone, at[at >= 0] + window, -1)
-                    keep = np.cumsum(gone[:n]) == 0 if at[0] >= 0 else np.zeros(n, bool)
-                    words = [words[i] for i in np.flatnonzero(keep)]
+                    gone = np.stack([at, at + window], axis=1) if at[0] >= 0 else np.array([[0, n]])
+                    words = [words[i] for i in np.flatnonzero(~in_spans(gone, n))]
                 rows.append((n, n - len(words), b" ".join(words)))
             columns = zip(*rows) if rows else [[]] * 3
             yield pa.RecordBatch.from_arrays(
