@@ -83,12 +83,17 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 4000, directions: int =
         return Model(np.ones(TERMS, np.float32), np.ones((TERMS, 1), np.float32),
                      np.ones((1, 1), np.float32), np.array([0.5]))
     x = np.frombuffer(b"".join(made["terms"]), np.float16).reshape(-1, TERMS).astype(np.float32)
-    weight = np.log((len(x) + 1) / (np.count_nonzero(x, axis=0) + 1)).astype(np.float32) + 0.1
-    spread, directions_ = np.linalg.eigh((x * weight).T @ (x * weight))
-    basis = np.ascontiguousarray(directions_[:, ::-1][:, :directions])
-    del spread
-    model = Model(weight, basis, np.empty(0), made["label"].to_numpy(np.float64))
-    return model._replace(vectors=model.latent(x))
+    votes = made.pop("label").to_numpy(np.float64)
+    del made
+    weight = np.log((len(x) + 1) / (np.count_nonzero(x, axis=0) + 1)).astype(np.float32) + np.float32(0.1)
+    x *= weight
+    # Subspace iteration: the leading right singular directions, in little memory.
+    basis = np.random.default_rng(0).standard_normal((TERMS, min(directions, TERMS)), np.float32)
+    for _ in range(8):
+        basis = np.linalg.qr(x.T @ (x @ basis))[0]
+    vectors = x @ basis
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    return Model(weight, basis, vectors, votes)
 
 
 def score_documents(docs: DataFrame, model: Model, neighbours: int = 15,
