@@ -12,12 +12,12 @@ def _col(c: Column | str) -> Column:
 
 def is_station_id(c: Column | str) -> Column:
     """Exactly 11 characters of A-Z and 0-9 (no trimming, no case folding)."""
-    return _col(c).rlike("^[A-Z0-9]{11}$")
+    return _col(c).rlike("^[A-Z0-9]{11}\\z")
 
 
 def is_element_code(c: Column | str) -> Column:
     """Exactly 4 characters of A-Z and 0-9, such as TMAX or WT01."""
-    return _col(c).rlike("^[A-Z0-9]{4}$")
+    return _col(c).rlike("^[A-Z0-9]{4}\\z")
 
 
 def known_station(c: Column | str) -> Column:

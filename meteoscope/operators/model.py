@@ -94,16 +94,14 @@ def forest(num_trees: int = 100, max_depth: int = 15, seed: int = 42, max_bins:
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), rf])
 
 
-def fit_forest(train: DataFrame, **params) -> PipelineModel:
+def fit_forest(train: DataFrame, partitions: int = 32, **params) -> PipelineModel:
     """Fit the forest on standardized training rows labelled by visitors.
 
-    Each tree level is one pass over the training partitions, so a training
-    set held in fewer partitions than the cluster has cores is spread out
-    first (a small shuffle: it only happens when the set is small)."""
+    The rows each tree draws depend on where a row lies, so rows are dealt to
+    ``partitions`` by a hash of all their columns and sorted there: the same
+    rows give the same forest on any number of cores."""
     work_dir(train.sparkSession)  # node-id caches are checkpointed there
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
+    train = train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
     return forest(**params).fit(train.withColumn("label", F.col(LABEL).cast("double")))
 
 

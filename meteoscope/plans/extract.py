@@ -72,9 +72,9 @@ def extract_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     the daily rows written as gzip JSON Lines to a fresh output folder of this
     job and returned as written."""
     raw = read_table(spark, data_dir, "observations").select(
-        *[F.col(f.name).cast(f.dataType) for f in RAW_OBSERVATION_SCHEMA.fields])
+        *[F.col(f.name).try_cast(f.dataType) for f in RAW_OBSERVATION_SCHEMA.fields])
     cities = read_table(spark, data_dir, "city_stations").select(
-        *[F.col(f.name).cast(f.dataType) for f in CITY_LIST_SCHEMA.fields])
+        *[F.col(f.name).try_cast(f.dataType) for f in CITY_LIST_SCHEMA.fields])
     out = output_dir(spark, "extract_daily", data_dir)
     write_json_gzip(build_daily(raw, cities), out)
     return spark.read.schema(EXTRACT_SCHEMA).json(out)

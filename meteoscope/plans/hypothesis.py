@@ -66,27 +66,26 @@ def run_hypothesis_report(spark: SparkSession, summary_path: str, report_dir: st
     return results
 
 
+REPORT_LINES = {
+    "slope": "visitors gained per unit", "intercept": "visitors at zero", "r_value": "correlation",
+    "p_value": "chance of such a slope by luck", "std_err": "standard error of the slope",
+    "normal_p": "chance of such a shape if normal", "t_stat": "t of weather against visitors",
+    "t_p": "chance of such a t by luck"}
+
+
 def report_text(results: DataFrame) -> DataFrame:
-    """One numbered text block per series, headed by its element and year,
-    numbered in element order TMAX, TMIN, PRCP and then year."""
-    order = F.when(F.col("element") == "TMAX", 1).when(F.col("element") == "TMIN", 2) \
-        .when(F.col("element") == "PRCP", 3).otherwise(4)
-    block = F.dense_rank().over(Window.orderBy(order, F.col("year")))
-
-    def line(label: str, col: str) -> F.Column:
-        return F.format_string(f"            {label}: %s", F.coalesce(F.col(col).cast("string"), F.lit("NULL")))
-
-    text = F.concat_ws(
-        "\n",
-        F.format_string("%d. Tests on %s values for year %d", F.col("block"), F.col("element"), F.col("year")),
-        F.lit("    a. Linear regression:"),
-        line("n", "n"), line("slope", "slope"), line("intercept", "intercept"),
-        line("r_value", "r_value"), line("p_value", "p_value"), line("std_err", "std_err"),
-        F.lit("    b. Normality test:"), line("p_value", "normal_p"),
-        F.lit("    c. Two-sample t-test:"), line("t_stat", "t_stat"), line("p_value", "t_p"),
-        F.lit(""))
+    """One numbered text block per series: a heading with its element, year
+    and number of cities, then one aligned line per statistic. Blocks are in
+    element order TMAX, TMIN, PRCP and then year."""
+    order = F.coalesce(F.array_position(F.array(*map(F.lit, ("TMAX", "TMIN", "PRCP"))), F.col("element")),
+                       F.lit(0))
+    block = F.dense_rank().over(Window.orderBy(F.when(order > 0, order).otherwise(4), "year"))
+    width = max(map(len, REPORT_LINES.values()))
+    lines = [F.concat(F.lit(f"  {label:<{width}}  "), F.coalesce(F.col(c).cast("string"), F.lit("-")))
+             for c, label in REPORT_LINES.items()]
+    heading = F.format_string("%d. %s %d, %d cities", "block", "element", "year", "n")
     return (results.withColumn("block", block.cast("int"))
-            .select("block", "element", "year", text.alias("text")))
+            .select("block", "element", "year", F.concat_ws("\n", heading, *lines, F.lit("")).alias("text")))
 
 
 def hypothesis_report_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from meteoscope.operators.filters import usable_readings
 from meteoscope.operators.reshape import pivot_all_element_codes
 from meteoscope.operators.reshape import station_day_pivot as pivot_days
 from meteoscope.session import output_dir
-from meteoscope.sources.readers import read_table
+from meteoscope.sources.readers import read_if_written, read_table
 from meteoscope.sources.writers import write_partitioned_by_year
 
 
@@ -117,12 +117,16 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current table after merging the ``observations`` table, as one
-    delivery, into a versioned current table; the same delivery applied a
-    second time finds itself in the table's log and changes nothing."""
-    table = output_dir(spark, "upsert_latest_readings", data_dir)
-    apply_delivery(spark, table, _obs(spark, data_dir), data_dir)
-    return apply_delivery(spark, table, _obs(spark, data_dir), data_dir).select(
+    """The current table after merging the ``observations`` table in two
+    deliveries: lines up to the mean arrival time start the table, later ones
+    are merged into it, and the later ones once more, which changes nothing."""
+    table, lines = output_dir(spark, "upsert_latest_readings", data_dir), _obs(spark, data_dir)
+    arrived = F.unix_micros("received_at")
+    middle = lines.agg(F.avg(arrived).cast("long")).first()[0] or 0
+    later = lines.where(arrived > middle)
+    apply_delivery(spark, table, lines.where(arrived <= middle))
+    apply_delivery(spark, table, later)
+    return apply_delivery(spark, table, later).select(
         *deliveries.KEY, "value", "qflag", "received_at", "n_deliveries")
 
 
@@ -156,38 +160,39 @@ def run_ingest(raw: DataFrame, clean_dir: str, quarantine_dir: str) -> None:
     (rejects.write.mode("overwrite").partitionBy("reason").parquet(quarantine_dir))
 
 
-def _table_log(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{table_dir}/_log")
-    except Exception:  # no delivery applied yet
-        return None
-
-
 def read_current_readings(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """The current latest-readings table: the newest version the log names."""
-    log = _table_log(spark, table_dir)
+    log = read_if_written(spark, f"{table_dir}/_log")
     if log is None:
         return None
     version = log.agg(F.max("version")).first()[0]
     return spark.read.parquet(f"{table_dir}/v={version:08d}")
 
 
-def apply_delivery(spark: SparkSession, table_dir: str, lines: DataFrame, delivery_id: str) -> DataFrame:
+def delivery_id(lines: DataFrame) -> str:
+    """What a delivery holds, whatever its name and order: its line count and
+    two sums over hashes of its lines."""
+    columns = sorted(lines.columns)
+    return "-".join(str(x) for x in lines.agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(20,0)")),
+        F.sum(F.xxhash64(F.lit(1), *columns).cast("decimal(20,0)"))).first())
+
+
+def apply_delivery(spark: SparkSession, table_dir: str, lines: DataFrame) -> DataFrame:
     """Merge a delivery of raw lines into the current latest-readings table:
     changed keys take the better winner and add their deliveries, new keys
     are inserted. Each merge writes a new version folder and then records
-    ``(version, delivery_id)`` in the table's log; a delivery already in the
-    log is not applied again, so applying the same lines twice leaves the
-    table unchanged, and a merge interrupted before its log entry is simply
-    redone."""
-    log = _table_log(spark, table_dir)
-    if log is not None and log.where(F.col("delivery_id") == delivery_id).limit(1).count():
+    its version and the delivery's content in the table's log; a delivery
+    with the same lines as one in the log is not applied again, and a merge
+    interrupted before its log entry is simply redone."""
+    log, content = read_if_written(spark, f"{table_dir}/_log"), delivery_id(lines)
+    if log is not None and not log.where(F.col("delivery_id") == content).isEmpty():
         return read_current_readings(spark, table_dir)
     current = read_current_readings(spark, table_dir)
     merged = (deliveries.latest_readings(lines) if current is None
               else deliveries.merge_latest(current, lines))
     version = 1 if log is None else log.agg(F.max("version")).first()[0] + 1
     merged.write.mode("overwrite").parquet(f"{table_dir}/v={version:08d}")
-    (spark.createDataFrame([(version, delivery_id)], "version int, delivery_id string")
+    (spark.createDataFrame([(version, content)], "version int, delivery_id string")
      .write.mode("append").parquet(f"{table_dir}/_log"))
     return read_current_readings(spark, table_dir)

@@ -52,7 +52,7 @@ def scan_stations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city summary written as gzip JSON Lines and read back with an
-    inferred schema, as the report job reads a summary folder."""
+    summary's schema, as the report job reads a summary folder."""
     path = new_run_dir(spark, "summary-json")
     write_json_gzip(summary.city_climate_summary(_daily(spark, data_dir)), path)
     return read_summary_json(spark, path)

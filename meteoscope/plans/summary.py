@@ -43,7 +43,7 @@ def city_climate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     result = summary.city_climate_summary(daily)
     out = output_dir(spark, "city_climate_summary", data_dir)
     write_json_gzip(result, out)
-    return read_summary_json(spark, out, schema=result.schema)
+    return read_summary_json(spark, out)
 
 
 def raw_to_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def raw_to_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = summary.city_climate_summary(read_daily_json(spark, f"{run}/daily"))
     write_json_gzip(out, f"{run}/summary")
     cols = out.columns
-    return read_summary_json(spark, f"{run}/summary", schema=out.schema).select(*cols)
+    return read_summary_json(spark, f"{run}/summary").select(*cols)
 
 
 def station_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,12 @@ CITY_KEYS = ["station", "city", "country", "num_visitors"]
 
 # The three elements the summary and model use, with their wide column names.
 ELEMENTS = {"TMAX": "tmax", "TMIN": "tmin", "PRCP": "prcp"}
+
+# The city summary: each measure's mean per year, for the cities that have any.
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("station", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("country", T.StringType()),
+    T.StructField("num_visitors", T.IntegerType()),
+    *[T.StructField(f"avg_{m}_{y}", T.DoubleType()) for y in (2016, 2017) for m in ELEMENTS.values()],
+])

@@ -17,11 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from meteoscope.functions.dates import parse_compact_date, utc_date
 from meteoscope.operators import deliveries, validation
 from meteoscope.operators.dimension import broadcast_if_small, listed_cities
 from meteoscope.operators.reshape import pivot_elements
+from meteoscope.sources.readers import read_if_written
 from meteoscope.streaming.sinks import read_upserted, upsert_batch_writer, use_rocksdb_state
 
 HOUR_MICROS = 3_600_000_000
@@ -40,19 +42,30 @@ def _start(df: DataFrame, name: str, job: str, mode: str, writer=None, fmt: str
 
 # -- valid lines and quarantine ------------------------------------------------
 
-def start_valid_readings(stream: DataFrame, job: str, dedup_delay: str = "1 day",
-                         available_now: bool = True) -> list[StreamingQuery]:
-    """Distinct valid lines to a parquet sink (exactly once through the file
-    sink's commit log), invalid lines with their reason to a quarantine
-    sink. Exact repeats share their arrival time, so deduplicating on all
-    columns with a watermark on arrival time keeps state bounded while
-    still catching every repeat of a stream read in arrival order."""
-    valid = (stream.where(validation.reject_reason().isNull())
-             .withWatermark("received_at", dedup_delay)
-             .dropDuplicates(validation.RAW_COLUMNS)
-             .withColumn("date", parse_compact_date("date")))
+def start_valid_readings(stream: DataFrame, job: str, available_now: bool = True) -> list[StreamingQuery]:
+    """Distinct valid lines to a clean table, invalid lines with their reason
+    to a quarantine sink, in whatever order lines arrive.
+
+    Each micro-batch writes its own folder, so a replayed batch overwrites
+    itself. It leaves out lines that other batches wrote; as exact repeats
+    share their arrival time, only the arrival days in the batch are read.
+    """
+    path = f"{job}/out/valid"
+    valid = stream.where(validation.reject_reason().isNull()).withColumn(
+        "date", parse_compact_date("date")).withColumn("arrival_day", utc_date("received_at"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.distinct()
+        schema = StructType([*batch.schema.fields, StructField("batch_id", LongType())])
+        written = read_if_written(batch.sparkSession, path, schema)
+        if written is not None:
+            days = [r[0] for r in batch.select("arrival_day").distinct().collect()]
+            lines = lines.subtract(written.where(
+                (F.col("batch_id") != batch_id) & F.col("arrival_day").isin(days)).drop("batch_id"))
+        lines.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{path}/batch_id={batch_id:012d}")
+
     rejects = validation.rejected_lines(stream)
-    return [_start(valid, "valid", job, "append", fmt="parquet", available_now=available_now),
+    return [_start(valid, "valid", job, "append", writer=write, available_now=available_now),
             _start(rejects, "quarantine", job, "append", fmt="parquet", available_now=available_now)]
 
 
@@ -89,11 +102,12 @@ def start_extract_daily(stream: DataFrame, cities: DataFrame, job: str, start: s
     are running aggregates; each batch re-joins the station-days it revised
     to the (broadcast, size-checked) city list and upserts their rows."""
     use_rocksdb_state(stream.sparkSession)
+    dim, _ = broadcast_if_small(listed_cities(cities))
     lines = (stream.select("station", "date", "observation", "value", "qflag")
+             .join(dim.select("station").distinct(), "station", "left_semi")
              .where(F.col("qflag").isNull() & F.col("observation").isin(*EXTRACT_ELEMENTS)
                     & (F.col("date") >= start) & (F.col("date") < end)))
     days = pivot_elements(lines, keys=("station", "date")).withColumnRenamed("date", "date_text")
-    dim, _ = broadcast_if_small(listed_cities(cities))
 
     def to_daily(batch: DataFrame) -> DataFrame:
         return (batch.join(dim, "station")
@@ -134,25 +148,25 @@ def read_late_arrivals(spark: SparkSession, job: str) -> DataFrame:
         "arrival_day", "n_lines", "n_undated", "n_late", "n_very_late")
 
 
-def start_hourly_arrivals(stream: DataFrame, job: str, watermark: str = "1 day",
-                          available_now: bool = True) -> StreamingQuery:
-    """Hourly tumbling windows of arrival time: lines, distinct stations
-    (an exact set per open window) and flagged lines. The watermark closes
-    windows a day behind the newest arrival, which loses nothing for a
-    stream read in arrival order."""
-    counts = (stream.withWatermark("received_at", watermark)
-              .groupBy(F.window("received_at", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_lines"),
-                   F.size(F.collect_set("station")).cast("long").alias("n_stations"),
-                   F.count("qflag").alias("n_flagged")))
-    out = counts.select(F.col("w.start").alias("window_start"), "n_lines", "n_stations", "n_flagged")
-    return _start(out, "hourly", job, "update",
-                  writer=upsert_batch_writer(f"{job}/out/hourly"), available_now=available_now)
+def start_hourly_arrivals(stream: DataFrame, job: str, available_now: bool = True) -> StreamingQuery:
+    """Hourly tumbling windows of arrival time. Each micro-batch writes its own
+    counts per hour and station, which are added up on read: no state is kept
+    and no line is too late to count."""
+    def count(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "station").agg(
+            F.count(F.lit(1)).alias("n_lines"), F.count("qflag").alias("n_flagged"))
+
+    return _start(stream.select("received_at", "station", "qflag"), "hourly", job, "append",
+                  writer=upsert_batch_writer(f"{job}/out/hourly", count), available_now=available_now)
 
 
 def read_hourly_arrivals(spark: SparkSession, job: str) -> DataFrame:
-    return read_upserted(spark, f"{job}/out/hourly", ["window_start"]).select(
-        "window_start", "n_lines", "n_stations", "n_flagged")
+    """Lines, distinct stations and flagged lines per hour."""
+    stations = (spark.read.parquet(f"{job}/out/hourly").groupBy("window_start", "station")
+                .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_flagged").alias("n_flagged")))
+    return stations.groupBy("window_start").agg(
+        F.sum("n_lines").alias("n_lines"), F.count("station").alias("n_stations"),
+        F.sum("n_flagged").alias("n_flagged"))
 
 
 def start_station_element_means(stream: DataFrame, job: str, available_now: bool = True) -> StreamingQuery:

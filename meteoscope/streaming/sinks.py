@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meteoscope.schemas import LANDED_OBSERVATION_SCHEMA
+from meteoscope.sources.readers import read_if_written
 
 
 def read_landing(spark: SparkSession, landing_glob: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,10 +49,8 @@ def upsert_batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] |
 
 
 def _latest_base(spark: SparkSession, path: str) -> int | None:
-    try:
-        return spark.read.parquet(f"{path}/_base_log").agg(F.max("upto")).first()[0]
-    except Exception:  # never compacted
-        return None
+    log = read_if_written(spark, f"{path}/_base_log")
+    return None if log is None else log.agg(F.max("upto")).first()[0]
 
 
 def _log_rows(spark: SparkSession, path: str, schema=None) -> DataFrame:

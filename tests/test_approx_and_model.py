@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from conftest import duck, sf_dir
+from comparing import duck, sf_dir
 from meteoscope.plans import readings, visitors
 
 FOLDERS = ["sf0.01", "odd"]
@@ -103,3 +103,12 @@ def test_linear_baseline_matches_least_squares(spark, folder):
     yt = np.array([float(r.num_visitors) for r in test])
     r2 = 1 - ((yt - xt @ coef) ** 2).sum() / ((yt - yt.mean()) ** 2).sum()
     assert math.isclose(got.r2_test, r2, rel_tol=1e-6, abs_tol=1e-9)
+
+
+def test_forest_is_the_same_on_any_partitioning(spark):
+    from meteoscope.operators import model
+    rows = spark.range(400).selectExpr("id % 17 AS num_visitors", "sin(id) AS z_tmax", "cos(id) AS z_tmin",
+                                       "id % 5 + 0.5 AS z_prcp")
+    made = [model.fit_forest(rows.repartition(n), num_trees=5, max_depth=4, seed=1).transform(rows)
+            .select("prediction").collect() for n in (2, 7)]
+    assert made[0] == made[1]

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import sf_dir
+from comparing import sf_dir
 from meteoscope.plans import cities, extract, readings, summary
 from meteoscope.sources.readers import read_daily_json
 
@@ -124,9 +124,9 @@ def test_deliveries_merge_idempotently(spark, scratch):
     t = F.unix_micros("received_at")
     cut = raw.select(F.percentile_approx(t, 0.5)).first()[0]
     table = os.path.join(scratch, "current")
-    readings.apply_delivery(spark, table, raw.where(t <= cut), "d1")
-    readings.apply_delivery(spark, table, raw.where(t > cut), "d2")
-    again = readings.apply_delivery(spark, table, raw.where(t > cut), "d2")
+    readings.apply_delivery(spark, table, raw.where(t <= cut))
+    readings.apply_delivery(spark, table, raw.where(t > cut))
+    again = readings.apply_delivery(spark, table, raw.where(t > cut))
     expected = readings.latest_readings(spark, sf_dir())
     key = lambda r: tuple(str(v) for v in r)
     assert sorted(map(key, again.collect())) == sorted(map(key, expected.collect()))
@@ -152,3 +152,39 @@ def test_json_roundtrip_keeps_text_and_nulls(spark):
         F.col("country").startswith(" ")).count()
     assert back.where(F.col("date") == dt.date(2016, 1, 1)).count() == src.where(
         F.col("date") == dt.date(2016, 1, 1)).count()
+
+
+def test_csv_keeps_quotes_and_commas(spark, scratch):
+    from meteoscope.sources import readers, writers
+    rows = [('A "B", C', "X", 5, "QXH00000001", None), ("plain", "Y", None, None, None)]
+    cities = spark.createDataFrame(rows, "city string, country string, num_visitors int, station string, station_2 string")
+    writers.write_csv(cities, f"{scratch}/cities")
+    assert sorted(readers.read_city_list_csv(spark, f"{scratch}/cities").collect()) == sorted(cities.collect())
+
+
+def test_summary_keeps_a_measure_without_values(spark, scratch):
+    from meteoscope.plans import hypothesis
+    with open(f"{scratch}/summary.json", "w", encoding="utf-8") as out:
+        for i in range(9):
+            out.write(f'{{"station":"s{i}","city":"c{i}","country":"x","num_visitors":{i * i},'
+                      f'"avg_tmax_2016":{i}.5,"avg_tmin_2016":{i},"avg_tmax_2017":{i},"avg_tmin_2017":1.{i}}}\n')
+    rows = hypothesis.run_hypothesis_report(spark, f"{scratch}/summary.json", f"{scratch}/report").collect()
+    assert all(r.element != "PRCP" or not r.n for r in rows)
+
+
+def test_ids_with_a_line_break_are_rejected(spark):
+    from pyspark.sql import functions as F
+    from meteoscope.functions.text import is_element_code, is_station_id
+    row = spark.range(1).select(*[f(F.lit(t)) for f, t in (
+        (is_station_id, "QXH00000001"), (is_station_id, "QXH00000001\n"),
+        (is_element_code, "TMAX"), (is_element_code, "TMAX\n"))]).first()
+    assert list(row) == [True, False, True, False]
+
+
+def test_a_delivery_is_known_by_its_lines(spark, scratch):
+    raw = spark.read.parquet(f"{sf_dir('sf0.001')}/observations.parquet").limit(300)
+    first = readings.apply_delivery(spark, f"{scratch}/t", raw)
+    again = readings.apply_delivery(spark, f"{scratch}/t", raw.repartition(5))
+    assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))
+    more = raw.withColumn("observation", F.lit("ZZZZ"))
+    assert readings.apply_delivery(spark, f"{scratch}/t", more).count() > first.count()

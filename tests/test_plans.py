@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import sf_dir
+from comparing import sf_dir
 from meteoscope.operators import summary
 from meteoscope.plans import extract
 from meteoscope.plans.catalog import QUERIES

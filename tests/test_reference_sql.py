@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, rows_equal, sf_dir, spark_rows
+from comparing import duck, rows_equal, sf_dir, spark_rows
 from meteoscope.plans import reference_sql
 from meteoscope.plans.catalog import QUERIES
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
-from conftest import sf_dir
+from comparing import sf_dir
 from meteoscope.functions.stats import student_t_two_sided_p
 from meteoscope.operators import lowess, stats
 from meteoscope.plans import hypothesis
