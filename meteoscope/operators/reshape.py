@@ -56,16 +56,13 @@ def station_day_pivot(observations: DataFrame, elements: Mapping[str, str] = ELE
     return wide.select("station", F.col("day").alias("date"), *cols)
 
 
-MAX_ELEMENT_CODES = 500
-
-
-def pivot_all_element_codes(observations: DataFrame, max_codes: int = MAX_ELEMENT_CODES) -> DataFrame:
+def pivot_all_element_codes(observations: DataFrame) -> DataFrame:
     """Quality-passed readings as one row per station and valid day with a
     column for every well-formed element code that occurs (4 characters of
     A-Z and 0-9; malformed codes such as ``' PRCP'`` are not elements).
 
-    The distinct codes are found first, on a tiny aggregate, then every code
-    becomes a conditional aggregate in one shuffle.
+    The distinct codes, which become the column names, are found first; then
+    every code becomes a conditional aggregate in one shuffle.
     """
     kept = (observations
             .select("station", "date", "observation", "value", "qflag")
@@ -73,10 +70,7 @@ def pivot_all_element_codes(observations: DataFrame, max_codes: int = MAX_ELEMEN
             .where(F.col("station").isNotNull() & is_element_code("observation"))
             .withColumn("day", parse_compact_date("date"))
             .where(F.col("day").isNotNull()))
-    found = kept.select("observation").distinct().limit(max_codes + 1).collect()
-    if len(found) > max_codes:
-        raise ValueError(f"more than {max_codes} element codes; pivot a chosen list instead")
-    codes = sorted(r[0] for r in found)
+    codes = sorted(r[0] for r in kept.select("observation").distinct().collect())
     wide = pivot_elements(kept, keys=("station", "day"),
                           elements={c: c.lower() for c in codes})
     return wide.withColumnRenamed("day", "date")

@@ -153,3 +153,11 @@ def rank_correlation(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x"
     out = agg.select(*by, "n", rho.alias("spearman_rho"))
     return out.withColumn("p_value", F.when(F.col("spearman_rho").isNotNull(), two_sided_p_from_r(
         F.col("spearman_rho"), (F.col("n") - 2).cast("double"))))
+
+
+def cross_products(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row over all of ``df``: ``n``, each column's mean ``m_<i>``, and for
+    i <= j the sum ``s_<i>_<j>`` of the products of deviations from the means."""
+    v = [F.col(c).cast("double") for c in columns]
+    return df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(x).alias(f"m_{i}") for i, x in enumerate(v)],
+                  *[F.regr_sxy(v[i], v[j]).alias(f"s_{i}_{j}") for i in range(len(v)) for j in range(i, len(v))])

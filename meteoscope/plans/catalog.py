@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoscope.plans import cities, extract, hypothesis, readings, steps, summary, visitors
+from meteoscope.plans import cities, extract, hypothesis, nearby, readings, steps, study, summary, visitors
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -33,7 +33,7 @@ QUERIES: dict[str, Query] = {
     "scan_daily_json": summary.daily_json_roundtrip,
     "scan_summary_json": steps.scan_summary_json,
     "sink_json_gzip": summary.daily_json_roundtrip,
-    "sink_predictions_csv": visitors.visitor_predictions_csv,
+    "sink_predictions_csv": visitors.visitor_predictions,
     "sink_text_report": steps.sink_text_report,
     "cache_observations": steps.cache_observations,
     "filter_known_station": steps.filter_known_station,
@@ -109,8 +109,17 @@ QUERIES: dict[str, Query] = {
     "visitor_forest_fit": visitors.visitor_forest_fit,
     "visitor_model_holdout_r2": visitors.visitor_model_holdout_r2,
     "visitor_predictions": visitors.visitor_predictions,
-    "visitor_predictions_csv": visitors.visitor_predictions_csv,
+    "visitor_predictions_csv": visitors.visitor_predictions,
     "visitor_prediction_errors_by_city": visitors.visitor_prediction_errors_by_city,
     "visitor_city_holdout_r2": visitors.visitor_city_holdout_r2,
+    "city_weather_visitor_correlation_matrix": study.city_weather_visitor_correlation_matrix,
+    "joint_weather_regression": study.joint_weather_regression,
+    "city_climate_groups": study.city_climate_groups,
+    "summary_revisions": study.summary_revisions,
+    "weather_visitor_study": study.weather_visitor_study,
+    "neighbour_filled_readings": nearby.neighbour_filled_readings,
+    "station_reassignment_suggestions": nearby.station_reassignment_suggestions,
+    "forest_feature_importance_by_year": visitors.forest_feature_importance_by_year,
+    "score_new_readings": visitors.score_new_readings,
     "visitor_linear_baseline": visitors.visitor_linear_baseline,
 }

@@ -7,34 +7,34 @@ set; the forest scores the held-out rows (R²) and every complete 2017 row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoscope.operators import model
-from meteoscope.session import new_run_dir
+from meteoscope.operators.imputation import gap_fill
+from meteoscope.plans.extract import daily_all_years
+from meteoscope.session import output_dir, work_dir
 from meteoscope.sources.readers import read_table
 from meteoscope.sources.writers import write_csv_with_header
 
 TRAIN_YEAR, SCORE_YEAR = 2016, 2017
 FOREST = {"num_trees": 100, "max_depth": 15, "seed": 42}
 
-# Fitted models of this process with their persisted standardized rows,
-# keyed by application, input folder and split, so the queries that share
-# one model fit it once per session.
-_MODELS: dict[tuple, tuple[PipelineModel, DataFrame]] = {}
-
-
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.complete_rows(read_table(spark, data_dir, "daily_readings"))
 
 
 def split_rows(spark: SparkSession, data_dir: str, by_city: bool = False) -> DataFrame:
+    """``split_complete`` of the folder's daily rows."""
+    return split_complete(_rows(spark, data_dir), by_city)
+
+
+def split_complete(rows: DataFrame, by_city: bool = False) -> DataFrame:
     """Complete rows of the training year with ``is_test`` and of the
     scoring year, with ``split`` in 'train', 'test' and 'score'."""
-    rows = _rows(spark, data_dir)
     lo, hi = dt.date(min(TRAIN_YEAR, SCORE_YEAR), 1, 1), dt.date(max(TRAIN_YEAR, SCORE_YEAR) + 1, 1, 1)
     rows = rows.where((F.col("date") >= F.lit(lo)) & (F.col("date") < F.lit(hi)))
     year = F.year("date")
@@ -46,17 +46,10 @@ def split_rows(spark: SparkSession, data_dir: str, by_city: bool = False) -> Dat
     return rows.withColumn("split", split)
 
 
-def _standardized(spark: SparkSession, data_dir: str, by_city: bool = False) -> DataFrame:
-    rows = split_rows(spark, data_dir, by_city)
-    return model.standardize(rows, rows.where(F.col("split") == "train"))
-
-
-def _fitted(spark: SparkSession, data_dir: str, by_city: bool = False) -> tuple[PipelineModel, DataFrame]:
-    key = (spark.sparkContext.applicationId, data_dir, by_city, tuple(sorted(FOREST.items())))
-    if key not in _MODELS:
-        data = _standardized(spark, data_dir, by_city).persist(StorageLevel.MEMORY_AND_DISK)
-        _MODELS[key] = (model.fit_forest(data.where(F.col("split") == "train"), **FOREST), data)
-    return _MODELS[key]
+def _forest(rows: DataFrame) -> PipelineModel | None:
+    """The stored forest of the training rows among ``rows``."""
+    return model.stored_forest(rows.where(F.col("split") == "train"),
+                               f"{work_dir(rows.sparkSession)}/visitor-models", **FOREST)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,59 +61,89 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features centred and scaled by training statistics, for every split."""
-    return _standardized(spark, data_dir).select(
+    rows = split_rows(spark, data_dir)
+    return model.scaler(rows.where(F.col("split") == "train")).transform(rows).select(
         "station", "city", "date", "split", "z_tmax", "z_tmin", "z_prcp")
 
 
 def visitor_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted forest described: per feature its importance, with the
+    """The stored forest described: per feature its importance, with the
     number of trees, their largest depth and total nodes."""
-    fitted, _ = _fitted(spark, data_dir)
-    rf = fitted.stages[-1]
-    trees = rf.trees
-    imp = rf.featureImportances.toArray().tolist()
-    rows = [(name, float(v), len(trees), max(t.depth for t in trees), sum(t.numNodes for t in trees))
-            for name, v in zip(("tmax_filled", "tmin_filled", "prcp_filled"), imp)]
+    fitted, rows = _forest(split_rows(spark, data_dir)), []
+    if fitted is not None:
+        trees = fitted.stages[-1].trees
+        rows = [(name, float(v), len(trees), max(t.depth for t in trees), sum(t.numNodes for t in trees))
+                for name, v in zip(model.FEATURES, fitted.stages[-1].featureImportances.toArray())]
     return spark.createDataFrame(
         rows, "feature string, importance double, n_trees int, max_depth int, total_nodes int")
 
 
-def _scored(spark: SparkSession, data_dir: str, split: str, by_city: bool = False) -> DataFrame:
-    fitted, data = _fitted(spark, data_dir, by_city)
-    return fitted.transform(data.where(F.col("split") == split))
+def forest_feature_importance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year with complete rows, the importance of each feature to a forest
+    fitted on all of them: does the relationship hold from year to year? A year
+    in which no split is possible has importances 0."""
+    rows = _rows(spark, data_dir)
+    out = []
+    for year, n in rows.groupBy(F.year("date")).agg(F.count(F.lit(1))).orderBy(F.year("date")).collect():
+        fitted = model.fit_forest(model.year_rows(rows, year), **FOREST)
+        for name, v in zip(model.FEATURES, fitted.stages[-1].featureImportances.toArray()):
+            out.append((year, name.removesuffix("_filled"), n, float(v)))
+    return spark.createDataFrame(out, "year int, feature string, n_train long, importance double")
 
 
-def visitor_model_holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_r2(rows: DataFrame, fitted: PipelineModel | None) -> DataFrame:
     """Training and held-out row counts and the forest's held-out R²."""
-    _, data = _fitted(spark, data_dir)
-    n_train = data.where(F.col("split") == "train").select(F.count(F.lit(1))).scalar()
-    r2 = model.r2_score(_scored(spark, data_dir, "test"))
+    n_train = rows.where(F.col("split") == "train").select(F.count(F.lit(1))).scalar()
+    r2 = model.r2_score(model.predict(fitted, rows.where(F.col("split") == "test")))
     return r2.select(n_train.alias("n_train"), F.col("n").alias("n_test"), "r2")
 
 
-def visitor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every complete 2017 row with the forest's predicted visitor count."""
-    scored = _scored(spark, data_dir, "score")
-    return scored.select("station", "date", "city", F.col("tmax_filled").alias("tmax"),
-                         F.col("tmin_filled").alias("tmin"), F.col("prcp_filled").alias("prp"),
-                         F.col("num_visitors").alias("truth"), "prediction")
+def visitor_model_holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and held-out row counts and the forest's held-out R²."""
+    rows = split_rows(spark, data_dir)
+    return holdout_r2(rows, _forest(rows))
+
 
+def run_predictions(rows: DataFrame, out_dir: str, also: Sequence[str] = ()) -> DataFrame:
+    """Batch job on complete daily rows: fit or load the forest of the training
+    year, write its held-out R² to ``out_dir``/r2 as JSON and the predictions
+    of every row of the scoring year, with the columns ``also``, to
+    ``out_dir``/predictions as CSV with a header; returns them as written."""
+    rows = split_complete(rows)
+    fitted = _forest(rows)
+    holdout_r2(rows, fitted).write.mode("overwrite").json(f"{out_dir}/r2")
+    scored = model.predict(fitted, rows.where(F.col("split") == "score"))
+    return _as_written(scored.select(
+        "station", "date", "city", F.col("tmax_filled").alias("tmax"),
+        F.col("tmin_filled").alias("tmin"), F.col("prcp_filled").alias("prp"),
+        F.col("num_visitors").alias("truth"), "prediction", *also), f"{out_dir}/predictions")
 
-def run_visitor_predictions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Batch job: fit, report the held-out R² as a one-row table, and write
-    the 2017 predictions as CSV with a header to ``out_dir``."""
-    write_csv_with_header(visitor_predictions(spark, data_dir), out_dir)
-    return visitor_model_holdout_r2(spark, data_dir)
 
+def _as_written(predictions: DataFrame, path: str) -> DataFrame:
+    """Write predictions as CSV with a header and read them back."""
+    write_csv_with_header(predictions, path)
+    return (predictions.sparkSession.read.schema(predictions.schema).option("header", True)
+            .option("escape", '"').option("multiLine", True).option("dateFormat", "yyyy-MM-dd").csv(path))
 
-def visitor_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 2017 predictions written as CSV with a header under the work
-    folder and read back with their schema."""
-    preds = visitor_predictions(spark, data_dir)
-    path = new_run_dir(spark, "predictions-csv")
-    write_csv_with_header(preds, path)
-    return (spark.read.schema(preds.schema).option("header", True).option("escape", '"')
-            .option("dateFormat", "yyyy-MM-dd").csv(path))
+
+def visitor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete 2017 row with the forest's predicted visitor count, as
+    written by ``run_predictions`` to a fresh folder of this job, beside the
+    held-out R²."""
+    return run_predictions(_rows(spark, data_dir), output_dir(spark, "visitor_predictions", data_dir))
+
+
+def score_new_readings(spark: SparkSession, data_dir: str, since: dt.date = dt.date(2018, 1, 1)) -> DataFrame:
+    """Visitors predicted from the raw readings of ``since`` and later by the
+    stored forest of the daily rows, without fitting it anew. Gaps take the
+    station's mean over the whole record; rows that still lack a measure are
+    left out. Written as CSV with a header to a fresh folder, and read back."""
+    filled = gap_fill(daily_all_years(spark, data_dir)).where(F.col("date") >= F.lit(since))
+    scored = model.predict(_forest(split_rows(spark, data_dir)), filled.dropna(subset=list(model.FEATURES)))
+    return _as_written(scored.select(
+        "station", "date", "city", "country", "num_visitors",
+        *[F.col(f"{m}_filled").alias(m) for m in ("tmax", "tmin", "prcp")], "prediction"),
+        output_dir(spark, "score_new_readings", data_dir))
 
 
 def visitor_prediction_errors_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,13 +158,9 @@ def visitor_prediction_errors_by_city(spark: SparkSession, data_dir: str) -> Dat
 
 def visitor_city_holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest scored on whole held-out cities."""
-    _, data = _fitted(spark, data_dir, by_city=True)
-    n_train = data.where(F.col("split") == "train").select(F.count(F.lit(1))).scalar()
-    test = _scored(spark, data_dir, "test", by_city=True)
-    r2 = model.r2_score(test)
-    cities = test.select(F.countDistinct("city")).scalar()
-    return r2.select(n_train.alias("n_train"), F.col("n").alias("n_test"),
-                     cities.alias("n_test_cities"), "r2")
+    rows = split_rows(spark, data_dir, by_city=True)
+    cities = rows.where(F.col("split") == "test").select(F.countDistinct("city")).scalar()
+    return holdout_r2(rows, _forest(rows)).select("n_train", "n_test", cities.alias("n_test_cities"), "r2")
 
 
 def visitor_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,7 +67,7 @@ def test_forest_predictions_cover_complete_rows_within_label_range(spark):
     r2 = visitors.visitor_model_holdout_r2(spark, d).first()
     assert r2.n_train + r2.n_test == by_year[2016][0]
     assert r2.r2 is None or r2.r2 <= 1.0
-    csv = visitors.visitor_predictions_csv(spark, d)
+    csv = visitors.visitor_predictions(spark, d)
     key = lambda r: (r.station, r.date, r.city, round(r.prediction, 6), round(r.tmax, 6))
     assert sorted(map(key, csv.collect())) == sorted(map(key, preds.collect()))
     errors = visitors.visitor_prediction_errors_by_city(spark, d).collect()
@@ -107,8 +107,24 @@ def test_linear_baseline_matches_least_squares(spark, folder):
 
 def test_forest_is_the_same_on_any_partitioning(spark):
     from meteoscope.operators import model
-    rows = spark.range(400).selectExpr("id % 17 AS num_visitors", "sin(id) AS z_tmax", "cos(id) AS z_tmin",
-                                       "id % 5 + 0.5 AS z_prcp")
+    rows = spark.range(400).selectExpr("id % 17 AS num_visitors", "sin(id) AS tmax_filled", "cos(id) AS tmin_filled",
+                                       "id % 5 + 0.5D AS prcp_filled")
     made = [model.fit_forest(rows.repartition(n), num_trees=5, max_depth=4, seed=1).transform(rows)
             .select("prediction").collect() for n in (2, 7)]
     assert made[0] == made[1]
+
+
+def test_stored_forest_scores_as_fitted_and_follows_its_rows(spark, scratch):
+    from meteoscope.operators import model
+    rows = spark.range(300).selectExpr("id % 17 AS num_visitors", "sin(id) AS tmax_filled", "7D AS tmin_filled",
+                                       "id % 5 + 0.5D AS prcp_filled")
+    size = {"num_trees": 4, "max_depth": 4, "seed": 1}
+    scores = lambda fitted: [r[0] for r in model.predict(fitted, rows).orderBy("tmax_filled").select("prediction").collect()]
+    fitted = scores(model.fit_forest(rows, **size))
+    assert scores(model.stored_forest(rows, scratch, **size)) == fitted
+    assert scores(model.stored_forest(rows.repartition(5), scratch, **size)) == fitted
+    assert spark.read.parquet(f"{scratch}/list").count() == 1
+    assert scores(model.stored_forest(rows.withColumn("num_visitors", rows.num_visitors + 100), scratch, **size)) != fitted
+    assert spark.read.parquet(f"{scratch}/list").count() == 2
+    assert model.stored_forest(rows.limit(0), scratch, **size) is None
+    assert scores(None) == [None] * 300

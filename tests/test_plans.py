@@ -11,7 +11,9 @@ from meteoscope.plans import extract
 from meteoscope.plans.catalog import QUERIES
 
 SKIP = {"visitor_forest_fit", "visitor_model_holdout_r2", "visitor_predictions", "visitor_predictions_csv",
-        "visitor_prediction_errors_by_city", "visitor_city_holdout_r2"}
+        "visitor_prediction_errors_by_city", "visitor_city_holdout_r2", "sink_predictions_csv", "predict_rows",
+        "random_forest_fit", "model_pipeline", "r2_score", "forest_feature_importance_by_year",
+        "score_new_readings", "weather_visitor_study"}
 
 
 def plan(df) -> str:
