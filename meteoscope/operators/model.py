@@ -77,7 +77,7 @@ def scaler(train: DataFrame, features: Sequence[str] = FEATURES) -> SQLTransform
 
 
 def forest(num_trees: int = 100, max_depth: int = 15, seed: int = 42, max_bins: int = 32,
-           max_memory_mb: int = 512) -> RandomForestRegressor:
+           max_memory_mb: int = 128) -> RandomForestRegressor:
     """Random forest regressor: every feature tried at each split, bootstrap
     samples, seeded so reruns match. ``max_memory_mb`` bounds each task's
     split-statistics buffer; deeper levels then take more passes instead of
@@ -94,16 +94,19 @@ def _rounded() -> list[Column]:
     return [F.round(F.col(c).cast("double"), 9).alias(c) for c in FEATURES]
 
 
-def fit_forest(train: DataFrame, partitions: int = 32, **params) -> PipelineModel:
+def fit_forest(train: DataFrame, partitions: int | None = None, **params) -> PipelineModel:
     """Fit scaling and forest together on rows with unscaled features, labelled
     by visitors. The model scores unscaled features.
 
     The rows each tree draws depend on where a row lies, so rows are dealt to
     ``partitions`` by a hash of all their columns and sorted there: the same
-    rows give the same forest on any number of cores. Features are rounded to 9
+    rows give the same forest on any number of cores. By default there are 8
+    partitions and one more for every 50,000 rows, since each partition brings
+    its own statistics of every open node. Features are rounded to 9
     decimals, as a station mean's last digits depend on the order of summing."""
     work_dir(train.sparkSession)  # node-id caches are checkpointed there
     train = train.select(*_rounded(), F.col(LABEL).cast("double").alias("label"))
+    partitions = partitions or 8 + train.count() // 50_000
     train = train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
     stages = [scaler(train), VectorAssembler(inputCols=["z_tmax", "z_tmin", "z_prcp"], outputCol="features"),
               forest(**params)]
