@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoscope.functions.stats import (
@@ -51,33 +51,46 @@ def series_points(summary: DataFrame, years: Sequence[int] = (2016, 2017),
                        log_x.alias("log_x"))
 
 
-def linear_regression(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x", y: str = "y",
-                      min_n: int = 3) -> DataFrame:
-    """Least-squares line of y on x per group: n, slope, intercept, r_value,
-    two-sided p_value (Student t, n - 2 degrees of freedom) and std_err of
-    the slope. All NULL when n < ``min_n`` or x is constant."""
+def _line_sums(x: str, y: str) -> list[Column]:
     xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
-    agg = points.groupBy(*by).agg(
-        F.regr_count(yc, xc).alias("n"),
-        F.regr_sxx(yc, xc).alias("_sxx"), F.regr_syy(yc, xc).alias("_syy"),
-        F.regr_sxy(yc, xc).alias("_sxy"),
-        F.regr_avgx(yc, xc).alias("_mx"), F.regr_avgy(yc, xc).alias("_my"))
+    return [F.regr_count(yc, xc).alias("n"),
+            F.regr_sxx(yc, xc).alias("_sxx"), F.regr_syy(yc, xc).alias("_syy"),
+            F.regr_sxy(yc, xc).alias("_sxy"),
+            F.regr_avgx(yc, xc).alias("_mx"), F.regr_avgy(yc, xc).alias("_my")]
+
+
+def _line_statistics(min_n: int = 3) -> list[Column]:
     ok = (F.col("n") >= min_n) & (F.col("_sxx") > 0)
     slope = F.try_divide(F.col("_sxy"), F.col("_sxx"))
     r = F.when(F.col("_syy") > 0, F.try_divide(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))).otherwise(F.lit(0.0))
     r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
     df = (F.col("n") - 2).cast("double")
-    out = agg.select(
-        *by, "n",
-        F.when(ok, slope).alias("slope"),
-        F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
-        F.when(ok, r).alias("r_value"),
-        F.when(ok & (F.col("n") > 2), F.sqrt(F.try_divide((1 - r * r) * F.col("_syy"), F.col("_sxx") * df))).alias("std_err"),
-        df.alias("_df"))
-    return out.select(*by, "n", "slope", "intercept", "r_value",
-                      F.when(F.col("r_value").isNotNull() & (F.col("_df") > 0),
-                             two_sided_p_from_r(F.col("r_value"), F.col("_df"))).alias("p_value"),
-                      "std_err")
+    return [F.col("n"),
+            F.when(ok, slope).alias("slope"),
+            F.when(ok, F.col("_my") - slope * F.col("_mx")).alias("intercept"),
+            F.when(ok, r).alias("r_value"),
+            F.when(ok & (df > 0), two_sided_p_from_r(r, df)).alias("p_value"),
+            F.when(ok & (df > 0), F.sqrt(F.try_divide((1 - r * r) * F.col("_syy"), F.col("_sxx") * df))).alias("std_err")]
+
+
+def linear_regression(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x", y: str = "y",
+                      min_n: int = 3) -> DataFrame:
+    """Least-squares line of y on x per group: n, slope, intercept, r_value,
+    two-sided p_value (Student t, n - 2 degrees of freedom) and std_err of
+    the slope. All NULL when n < ``min_n`` or x is constant."""
+    return points.groupBy(*by).agg(*_line_sums(x, y)).select(*by, *_line_statistics(min_n))
+
+
+def _shape_sums(col: str, require_all: str | None) -> list[Column]:
+    v = F.col(col).cast("double")
+    valid = F.lit(True) if require_all is None else F.col(require_all)
+    return [F.count(F.lit(1)).alias("_rows"), F.skewness(v).alias("_g1"),
+            (F.kurtosis(v) + 3.0).alias("_b2"), F.bool_and(valid).alias("_valid")]
+
+
+def _shape_statistics() -> list[Column]:
+    g1, b2 = F.when(F.col("_valid"), F.col("_g1")), F.when(F.col("_valid"), F.col("_b2"))
+    return [g1.alias("g1"), b2.alias("b2"), normality_p(F.col("_rows"), g1, b2).alias("normal_p")]
 
 
 def normality_test(points: DataFrame, by: Sequence[str] = SERIES, col: str = "x",
@@ -89,32 +102,38 @@ def normality_test(points: DataFrame, by: Sequence[str] = SERIES, col: str = "x"
     false on any row gets NULL moments and p-value: used to reject a log
     sample with a non-positive input instead of silently shrinking it.
     """
-    v = F.col(col).cast("double")
-    aggs = [F.count(F.lit(1)).alias("n"), F.skewness(v).alias("g1"),
-            (F.kurtosis(v) + 3.0).alias("b2")]
-    if require_all is not None:
-        aggs.append(F.bool_and(F.col(require_all)).alias("_valid"))
-    out = points.groupBy(*by).agg(*aggs)
-    if require_all is not None:
-        out = (out.withColumn("g1", F.when(F.col("_valid"), F.col("g1")))
-               .withColumn("b2", F.when(F.col("_valid"), F.col("b2"))).drop("_valid"))
-    return out.withColumn("normal_p", normality_p(F.col("n"), F.col("g1"), F.col("b2")))
+    return (points.groupBy(*by).agg(*_shape_sums(col, require_all))
+            .select(*by, F.col("_rows").alias("n"), *_shape_statistics()))
 
 
-def two_sample_ttest(points: DataFrame, by: Sequence[str] = SERIES, a: str = "x",
-                     b: str = "y") -> DataFrame:
-    """Two-sided, pooled-variance two-sample t-test of column ``a`` against
-    column ``b`` per group: t_stat and t_p."""
+def _sample_sums(a: str, b: str) -> list[Column]:
     va, vb = F.col(a).cast("double"), F.col(b).cast("double")
-    agg = points.groupBy(*by).agg(
-        F.count(va).alias("_na"), F.avg(va).alias("_ma"), F.var_samp(va).alias("_va"),
-        F.count(vb).alias("_nb"), F.avg(vb).alias("_mb"), F.var_samp(vb).alias("_vb"))
+    return [F.count(va).alias("_na"), F.avg(va).alias("_ma"), F.var_samp(va).alias("_va"),
+            F.count(vb).alias("_nb"), F.avg(vb).alias("_mb"), F.var_samp(vb).alias("_vb")]
+
+
+def _difference_statistics() -> list[Column]:
     df = (F.col("_na") + F.col("_nb") - 2).cast("double")
     pooled = F.try_divide((F.col("_na") - 1) * F.col("_va") + (F.col("_nb") - 1) * F.col("_vb"), df)
     se = F.sqrt(pooled * (F.lit(1.0) / F.col("_na") + F.lit(1.0) / F.col("_nb")))
     t = F.when((df > 0) & (pooled > 0), F.try_divide(F.col("_ma") - F.col("_mb"), se))
-    return agg.select(*by, t.alias("t_stat"),
-                      F.when(t.isNotNull(), student_t_two_sided_p(t, df)).alias("t_p"))
+    return [t.alias("t_stat"), F.when(t.isNotNull(), student_t_two_sided_p(t, df)).alias("t_p")]
+
+
+def two_sample_ttest(points: DataFrame, by: Sequence[str] = SERIES, a: str = "x",
+                     b: str = "y") -> DataFrame:
+    """Two-sided, pooled-variance two-sample t-test of column ``a`` against
+    column ``b`` per group: t_stat and t_p."""
+    return points.groupBy(*by).agg(*_sample_sums(a, b)).select(*by, *_difference_statistics())
+
+
+def series_tests(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x", y: str = "y",
+                 shape_of: str = "x", require_all: str | None = None) -> DataFrame:
+    """The regression of y on x, the normality test of ``shape_of`` and the
+    t-test of x against y per group, from one aggregate over the points."""
+    return (points.groupBy(*by)
+            .agg(*_line_sums(x, y), *_shape_sums(shape_of, require_all), *_sample_sums(x, y))
+            .select(*by, *_line_statistics(), *_shape_statistics(), *_difference_statistics()))
 
 
 def fitted_line(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x", y: str = "y") -> DataFrame:
@@ -128,7 +147,7 @@ def fitted_line(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x", y:
             .drop("slope", "intercept"))
 
 
-def _average_rank(col: str, by: Sequence[str]) -> F.Column:
+def _average_rank(col: str, by: Sequence[str]) -> Column:
     """Rank of ``col`` within its group, ties sharing the mean of their ranks."""
     first = F.rank().over(Window.partitionBy(*by).orderBy(F.col(col)))
     ties = F.count(F.lit(1)).over(Window.partitionBy(*by, col))

@@ -36,10 +36,7 @@ def report_from_points(points: DataFrame) -> DataFrame:
     sample = points.withColumn(
         "_norm_x", F.when(F.col("element") == "PRCP", F.col("log_x")).otherwise(F.col("x")))
     sample = sample.withColumn("_ok", F.col("_norm_x").isNotNull())
-    reg = stats.linear_regression(points)
-    norm = stats.normality_test(sample, col="_norm_x", require_all="_ok").select(*SERIES, "normal_p")
-    tt = stats.two_sample_ttest(points)
-    return (reg.join(norm, SERIES).join(tt, SERIES)
+    return (stats.series_tests(sample, shape_of="_norm_x", require_all="_ok")
             .select(*SERIES, "n", "slope", "intercept", "r_value", "p_value", "std_err",
                     "normal_p", "t_stat", "t_p"))
 
@@ -129,11 +126,11 @@ def _station_year_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of non-NULL values per station, year and element of the
     station-day table (no filling), in long form."""
     days = station_day_pivot(read_table(spark, data_dir, "observations"))
-    long = unpivot_columns(days.withColumn("year", F.year("date")), ["station", "year"],
+    means = days.groupBy("station", F.year("date").alias("year")).agg(
+        *[F.avg(c).alias(c) for c in ("tmax", "tmin", "prcp")])
+    return unpivot_columns(means, ["station", "year"],
                            {"tmax": ("TMAX",), "tmin": ("TMIN",), "prcp": ("PRCP",)},
-                           ["element"], "value")
-    return (long.where(F.col("value").isNotNull())
-            .groupBy("element", "year", "station").agg(F.avg("value").alias("mean")))
+                           ["element"], "mean").where(F.col("mean").isNotNull())
 
 
 def visitor_regression_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,8 +39,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 def write_partitioned_by_year(df: DataFrame, path: str, year_col: str = "year",
                               fmt: str = "parquet") -> None:
     """Write rows partitioned by year. Dynamic partition overwrite replaces
-    only the years present in ``df`` and leaves every other year in place."""
-    (df.write.mode("overwrite")
+    only the years present in ``df`` and leaves every other year in place.
+    Rows are gathered by year first, and adaptive execution splits large years
+    over tasks, so the number of files follows the amount of data."""
+    (df.hint("rebalance", year_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(year_col)
      .format(fmt)

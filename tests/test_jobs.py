@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from comparing import sf_dir
 from meteoscope.plans import cities, extract, readings, summary
 from meteoscope.sources.readers import read_daily_json
+from meteoscope.sources.writers import write_partitioned_by_year
 
 # Invented rows: cities and readings made up for this test.
 STATIONS_CSV = """Alpha,Aland,1000,ST1,ST9
@@ -108,6 +109,13 @@ def test_year_partitions_are_replaced_one_by_one(spark, scratch):
     assert after.where(F.col("year") == 2017).agg(F.max("tmax")).first()[0] != -1
 
 
+def test_small_years_get_one_file_each(spark, scratch):
+    rows = spark.range(4000).selectExpr("id", "2010 + id % 8 AS year").repartition(16)
+    write_partitioned_by_year(rows, scratch)
+    files = [f for _, _, names in os.walk(scratch) for f in names if f.endswith(".parquet")]
+    assert len(files) == 8 and spark.read.parquet(scratch).count() == 4000
+
+
 def test_ingest_rerun_leaves_same_table(spark, scratch):
     raw = spark.read.parquet(f"{sf_dir('odd')}/observations.parquet")
     clean, quarantine = os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")

@@ -7,7 +7,7 @@ import pytest
 
 from comparing import sf_dir
 from meteoscope.operators import summary
-from meteoscope.plans import extract
+from meteoscope.plans import extract, hypothesis
 from meteoscope.plans.catalog import QUERIES
 
 SKIP = {"visitor_forest_fit", "visitor_model_holdout_r2", "visitor_predictions", "visitor_predictions_csv",
@@ -42,6 +42,13 @@ def test_summary_scans_daily_rows_once(spark):
     assert "Join" not in p
 
 
+def test_report_takes_all_sums_in_one_aggregate(spark):
+    points = spark.createDataFrame([("TMAX", 2016, 1.0, 2.0, None)],
+                                   "element string, year int, x double, y double, log_x double")
+    p = plan(hypothesis.report_from_points(points))
+    assert "Join" not in p and p.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - SKIP))
 def test_no_python_udf(spark, name):
     p = plan(QUERIES[name](spark, sf_dir()))
