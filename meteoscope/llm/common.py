@@ -106,20 +106,30 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """Nodes of ``u -> v`` links with several roots, or with a root while they
+    are one themselves."""
+    ends = edges.selectExpr("u AS node", "1L AS up", "0L AS down").union(
+        edges.selectExpr("v", "0L", "1L"))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up > 1 OR up = 1 AND down = 1")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node reachable from each linked node.
 
     ``links`` has two long columns. Rounds of large-star and small-star steps
-    (every neighbour is re-linked to the smallest one seen) end with each node
-    linked straight to its root. Only joins and aggregates over links are
-    used, and each round is written to the work folder. Returns ``node`` and
-    ``root``; a node that is its own root has no row.
+    (every neighbour is re-linked to the smallest one seen) go on until each
+    node is linked to one root only and no root is linked on. Only joins and
+    aggregates over links are used, and each round is written to the work
+    folder. Returns ``node`` and ``root``, one row per node; a node that is its
+    own root has no row.
     """
     a, b = links.columns
     edges = staged(links.where(F.col(a) != F.col(b))
                    .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
                    "links")
-    while not edges.join(edges.select(F.col("u").alias("v")), "v", "left_semi").isEmpty():
+    while not _unsettled(edges).isEmpty():
         both = edges.union(edges.select("v", "u"))
         low = both.groupBy("u").agg(F.min("v").alias("m"))
         large = (both.where("v > u").join(low, "u")

@@ -16,6 +16,7 @@ import xxhash
 from llm_rows import odd_texts, prose, table
 from meteoscope.llm import (bpe, classifier, lines, mixing, pii, quality_rules, simhash, substrings,
                             token_files)
+from meteoscope.llm.common import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -82,6 +83,27 @@ def test_close_fingerprints_are_linked_in_any_block_size(spark, block):
                if (prints[a] ^ prints[b]).bit_count() <= 4)
 
 
+def sparse_graph(seed, n=60):
+    rng = random.Random(seed)
+    return [(rng.randrange(n), rng.randrange(n)) for _ in range(n)]
+
+
+@pytest.mark.parametrize("links", [[(2, 10), (10, 5), (5, 3), (3, 1)], *map(sparse_graph, range(4))])
+def test_every_linked_node_gets_its_one_smallest_root(spark, links):
+    root = {i: i for link in links for i in link}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for a, b in links:
+        low, high = sorted((find(a), find(b)))
+        root[high] = low
+    got = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == [(i, find(i)) for i in sorted(root) if find(i) != i]
+
+
 def test_quality_counts_match_their_definitions(spark):
     texts = odd_texts() + [prose(9, 100) * 2, "# a | b <c>\n" * 3, "\n\na b\na b\n \n \n"]
     got = {r.doc_id: r for r in quality_rules.judge(table(spark, texts)).collect()}
