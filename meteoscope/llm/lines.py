@@ -14,19 +14,21 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def site_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05,
+def site_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.01,
                      least: int = 5) -> DataFrame:
     """Lines on more than ``ratio`` of a site's pages, and on ``least`` at least.
 
-    Returns ``site``, ``line`` (XXH64 of the line) and ``pages``. Each page
-    counts a line once; lines without a word don't count. A site has at most
-    (mean lines a page) / ``ratio`` such lines, whatever its size.
+    Returns ``site``, ``line`` (XXH64 of the line) and ``pages``. Pages of equal
+    text count as one, so copies don't turn a page's own lines into boilerplate.
+    Each page counts a line once; lines and pages without a word don't count. A
+    site has at most (mean lines a page) / ``ratio`` such lines, whatever its size.
     """
-    pages = docs.select(F.col(site).alias("site"), F.col("text"))
-    seen = pages.select("site", F.explode(F.array_distinct(F.transform(
-        F.filter(_lines(F.col("text")), lambda x: x.rlike(HAS_WORD)), lambda x: F.xxhash64(x)))).alias("line"))
-    counts = seen.groupBy("site", "line").agg(F.count("*").alias("pages")).where(
-        F.col("pages") >= least)
+    words = F.array_distinct(F.transform(F.filter(_lines(F.col("text")), lambda x: x.rlike(HAS_WORD)),
+                                         lambda x: F.xxhash64(x)))
+    pages = (docs.select(F.col(site).alias("site"), F.xxhash64("text").alias("page"), words.alias("lines"))
+             .where(F.size("lines") > 0).dropDuplicates(["site", "page"]))
+    counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(
+        F.count("*").alias("pages")).where(F.col("pages") >= least)
     totals = pages.groupBy("site").agg(F.count("*").alias("total"))
     return (counts.alias("c").join(totals.alias("t"),
                                    F.col("c.site").eqNullSafe(F.col("t.site")))
@@ -34,7 +36,7 @@ def site_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05,
             .select("c.site", "line", "pages"))
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05, least: int = 5,
+def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.01, least: int = 5,
                     broadcast_lines: int = 200_000) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``.
 
@@ -43,7 +45,7 @@ def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.05,
     left keep their order and line breaks. A page made of nothing but
     repeated lines is a copy of a page, not boilerplate: it stays whole for
     document-level deduplication. NULL texts stay NULL; rows with a NULL site
-    form one site; repeated rows count as pages of their own.
+    form one site; repeated rows count as one page.
 
     The list of boilerplate lines is broadcast up to ``broadcast_lines`` lines
     and joined by shuffle beyond.

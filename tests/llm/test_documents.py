@@ -167,6 +167,14 @@ def test_site_lines_go_and_whole_copies_stay(spark):
     assert by_shuffle.columns == docs.columns + ["lines_dropped"]
 
 
+def test_rare_footers_go_and_lines_of_copied_pages_stay(spark):
+    texts = [f"{prose(i, 12)}\nunique {i}" + "\nAll rights reserved." * (i < 6) for i in range(200)]
+    texts += [f"{prose(300, 12)}\nrarely said"] * 20 + [f"{prose(301, 12)}\nrarely said"]
+    got = {r.doc_id: r for r in lines.drop_site_lines(table(spark, texts, ["a"] * 221)).collect()}
+    assert all(got[i].text == t.replace("\nAll rights reserved.", "") for i, t in enumerate(texts))
+    assert sum(r.lines_dropped for r in got.values()) == 6
+
+
 def test_repeated_passages_match_all_windows(spark):
     shared, rng = prose(77, 70), random.Random(2)
     texts = odd_texts() + [f"{prose(i, rng.randint(0, 90))} {shared} {prose(i + 500, 40)}" for i in range(12)]
