@@ -99,6 +99,38 @@ def _iban(text: str, key: bytes, back: bool) -> str | None:
     return "".join(c if c == " " else next(left) for c in text)
 
 
+#: Countries by the length of their IBAN.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}
+IBAN_LENGTH = {country: n for n, countries in IBAN_COUNTRIES.items() for country in countries.split()}
+
+
+def _spans(kind: str, text: str) -> list[tuple[int, int]]:
+    """Where in a match its value may stand, the likeliest place first.
+
+    Cards and IBANs are written in groups, and the pattern also takes short
+    groups beside them, such as an expiry date. Most cards have 16 digits, then
+    15; an IBAN's length follows from its country.
+    """
+    if kind not in ("card", "iban"):
+        return [(0, len(text))]
+    groups = [m.span() for m in re.finditer(r"[A-Z0-9]+", text)]
+    spans = []
+    for k, (start, _) in enumerate(groups):
+        size = 0
+        for a, end in groups[k:]:
+            size += end - a
+            if kind == "card" and size >= 13:
+                spans.append((size != 16, size != 15, -size, start, end))
+            elif kind == "iban" and size >= 12 and re.match(r"[A-Z]{2}\d{2}", text[start:]):
+                spans.append((size != IBAN_LENGTH.get(text[start:start + 2]), 0, -size, start, end))
+    return [span[3:] for span in sorted(spans)]
+
+
 def _social(text: str, key: bytes, back: bool) -> str | None:
     valid = lambda d: d[:3] not in ("000", "666") and d[0] != "9" and d[3:5] != "00" and d[5:] != "0000"
     digits = text.replace("-", "")
@@ -176,17 +208,24 @@ MAY_HOLD = re.compile(rb"[0-9@]")
 def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
     """The text with its personal values replaced, and how many there were.
 
-    ``back`` undoes the replacement of values whose format tells their kind.
+    ``back`` undoes the replacement of values whose format tells their kind. Of
+    a card number right beside other long numbers, the new digits can by chance
+    read as another value, which is then not undone.
     """
-    n = 0
-
-    def new(match: re.Match) -> str:
-        nonlocal n
-        value = _pseudonym(match.lastgroup, match[0], key, back)
-        n += value is not None
-        return match[0] if value is None else value
-
-    return FOUND.sub(new, text), n
+    out, done, at, n = [], 0, 0, 0
+    while match := FOUND.search(text, at):
+        at = match.end()
+        for start, end in _spans(match.lastgroup, match[0]):
+            value = _pseudonym(match.lastgroup, match[0][start:end], key, back)
+            if value is not None:
+                out += [text[done:match.start() + start], value]
+                done = at = match.start() + end
+                n += 1
+                break
+        else:
+            if match.lastgroup in ("card", "iban"):  # a value may begin at a later group
+                at = match.start() + 1
+    return "".join([*out, text[done:]]), n
 
 
 @lru_cache(100_000)

@@ -266,6 +266,19 @@ def test_pseudonyms_keep_the_format_and_can_be_undone(kind):
     assert pii.pseudonymise(value, b"another key")[0] != first
 
 
+@pytest.mark.parametrize("before, value, after", [  # made up, with right check digits
+    ("", "4111 1111 1111 1111", " 12/26"), ("", "4111 1111 1111 1111", " 123"),
+    ("no 12 ", "4111 1111 1111 1111", ""), ("1234 5678 ", "4111 1111 1111 1111", " 12/26"),
+    ("", "3782 822463 10005", " 12/26"), ("", "ES91 2100 0418 4502 0005 1332", " BIC"),
+    ("", "DE89370400440532013000", " COBADEFF"), ("AB12 3456 ", "GB82 WEST 1234 5698 7654 32", " BIC")])
+def test_values_are_found_beside_other_groups(before, value, after):
+    alone = pii.pseudonymise(value, b"k")[0]
+    text, n = pii.pseudonymise(before + value + after, b"k")
+    assert (text, n) == (before + alone + after, 1) and alone != value
+    if len(before) < 8:  # beside longer numbers, new digits can read as another value
+        assert pii.pseudonymise(text, b"k", back=True)[0] == before + value + after
+
+
 def test_numbers_that_fail_validation_stay():
     text = "4111111111111112, 1984-02-30, 300.1.2.3, 000-12-3456, version 3.0, 12345 and 2,500"
     assert pii.pseudonymise(text, b"k") == (text, 0)
