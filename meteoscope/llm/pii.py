@@ -172,21 +172,35 @@ def _token(text: str, key: bytes, back: bool) -> str | None:
     return new if text == text.lower() else new.upper()
 
 
-def _date(text: str, key: bytes, back: bool) -> str | None:
-    mark = re.search(r"\D", text)[0]
-    parts = text.split(mark)
-    year_first = len(parts[0]) == 4
-    year, month, day = parts if year_first else parts[::-1]
+def _day_number(year: str, month: str, day: str) -> int | None:
     try:
         at = date(int(year), int(month), int(day)).toordinal()
     except ValueError:
         return None
-    if not FIRST_DAY <= at <= LAST_DAY:
+    return at if FIRST_DAY <= at <= LAST_DAY else None
+
+
+def _date(text: str, key: bytes, back: bool) -> str | None:
+    """Dates are read year first or day first, and month first if the day can't
+    be a month. Such a date gets another one that shows its order as well."""
+    mark = re.search(r"\D", text)[0]
+    parts = text.split(mark)
+    order = (0, 1, 2) if len(parts[0]) == 4 else (2, 1, 0)  # of year, month and day
+    at = _day_number(*(parts[i] for i in order))
+    month_first = at is None and order[0] == 2
+    if month_first:
+        order = (2, 0, 1)
+        at = _day_number(*(parts[i] for i in order))
+    if at is None:
         return None
-    new = date.fromordinal(
-        FIRST_DAY + permute(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", back))
-    out = [f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}"]
-    return mark.join(out if year_first else out[::-1])
+    while True:  # walks the permutation's cycle to the next date that shows its order
+        at = FIRST_DAY + permute(at - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date", back)
+        new = date.fromordinal(at)
+        if not month_first or new.day > 12:
+            break
+    for i, value in zip(order, (f"{new.year:04d}", f"{new.month:02d}", f"{new.day:02d}")):
+        parts[i] = value
+    return mark.join(parts)
 
 
 #: Kind, pattern and pseudonym; a pseudonym of None means: not a valid value.

@@ -279,6 +279,16 @@ def test_values_are_found_beside_other_groups(before, value, after):
         assert pii.pseudonymise(text, b"k", back=True)[0] == before + value + after
 
 
+@pytest.mark.parametrize("value", ["12/31/2020", "02-29-1984", "31/12/2020", "05/06/2020"])
+def test_dates_are_replaced_in_their_own_order(value):
+    for key in (b"a", b"b", b"c", b"d"):
+        text, n = pii.pseudonymise(value, key)
+        first, second = int(text[:2]), int(text[3:5])
+        assert n == 1 and text != value and text[2] == text[5] == value[2]
+        assert first <= 12 < second if int(value[3:5]) > 12 else second <= 12
+        assert pii.pseudonymise(text, key, back=True) == (value, 1)
+
+
 def test_numbers_that_fail_validation_stay():
     text = "4111111111111112, 1984-02-30, 300.1.2.3, 000-12-3456, version 3.0, 12345 and 2,500"
     assert pii.pseudonymise(text, b"k") == (text, 0)
