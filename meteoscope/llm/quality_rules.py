@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from time import perf_counter
 from typing import NamedTuple
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 START = (np.arange(256) & 0xC0) != 0x80  # bytes that begin a code point
 UPPER = np.isin(np.arange(256), range(65, 91))
 LOWER = np.isin(np.arange(256), range(97, 123))
-LETTER = UPPER | LOWER | (np.arange(256) >= 0xC3)
+# Letters and the marks that belong to them, by code point; none but rare marks come later.
+LETTER = np.array([category(chr(i))[0] in "LM" for i in range(0x33480)])
 
 
 class Text(NamedTuple):
@@ -70,6 +72,14 @@ def measure(raw: bytes) -> Text:
                 len(lines) - len(set(lines)), repeated_words(words))
 
 
+def letters(t: Text) -> int:
+    """Letters of any script, with the marks on them."""
+    if not t.seen[128:].any():
+        return int(t.seen[UPPER | LOWER].sum())
+    codes = np.frombuffer(t.raw.decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+    return int(np.count_nonzero(LETTER[codes[codes < LETTER.size]]))
+
+
 def base_failed(t: Text) -> bool:
     """Under 20 words, or over 30% of them in repeated windows."""
     return len(t.words) < 20 or 100 * t.n_repeat_words > 30 * len(t.words)
@@ -81,7 +91,7 @@ RULES: dict[str, Callable[[Text], bool]] = {
     "word_length": lambda t: not 2 <= t.word_chars / len(t.words) <= 15,
     "repeated_lines": lambda t: t.n_dup_lines > 0.3 * (t.raw.count(b"\n") + 1),
     "capitals": lambda t: t.seen[UPPER].sum() > 0.5 * t.seen[UPPER | LOWER].sum(),
-    "letters": lambda t: t.seen[LETTER].sum() < 0.6 * (len(t.raw) - t.seen[SPACE].sum()),
+    "letters": lambda t: letters(t) < 0.6 * t.word_chars,
     "few_distinct_words": lambda t: len(set(t.words)) < 0.05 * min(len(t.words), 1000),
 }
 

@@ -122,6 +122,15 @@ def test_quality_counts_match_their_definitions(spark):
     assert got[0].kept and got[8].kept
 
 
+@pytest.mark.parametrize("script", ["абвгдежз", "αβγδεζηθ", "ابتثجحخد", "אבגדהוזח", ["कि", "खी", "गु", "में"]])
+def test_clean_text_of_any_script_is_kept(spark, script):
+    rng = random.Random(4)
+    words = ["".join(rng.choices(script, k=5)) for _ in range(80)]
+    texts = [" ".join(words), " ".join("\U0001f600—。" + w[:1] for w in words)]
+    got = {r.doc_id: r.kept for r in quality_rules.judge(table(spark, texts)).collect()}
+    assert got == {0: True, 1: False}
+
+
 def test_rule_order_changes_no_verdict():
     texts = [quality_rules.measure(t.encode()) for t in (
         prose(1, 50), prose(2, 60).upper(), prose(3, 50).replace(" ", "%%% "), prose(4, 70))]
