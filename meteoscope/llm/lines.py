@@ -16,7 +16,8 @@ def _lines(text: Column) -> Column:
 
 def site_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.01,
                      least: int = 5) -> DataFrame:
-    """Lines on more than ``ratio`` of a site's pages, and on ``least`` at least.
+    """Lines on more than ``ratio`` of a site's pages, and on ``least`` at least,
+    or on every page of a site that has fewer pages (two or more).
 
     Returns ``site``, ``line`` (XXH64 of the line) and ``pages``. Pages of equal
     text count as one, so copies don't turn a page's own lines into boilerplate.
@@ -28,11 +29,12 @@ def site_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.01,
     pages = (docs.select(F.col(site).alias("site"), F.xxhash64("text").alias("page"), words.alias("lines"))
              .where(F.size("lines") > 0).dropDuplicates(["site", "page"]))
     counts = pages.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(
-        F.count("*").alias("pages")).where(F.col("pages") >= least)
+        F.count("*").alias("pages")).where(F.col("pages") >= min(least, 2))
     totals = pages.groupBy("site").agg(F.count("*").alias("total"))
     return (counts.alias("c").join(totals.alias("t"),
                                    F.col("c.site").eqNullSafe(F.col("t.site")))
-            .where(F.col("pages") > F.col("total") * F.lit(float(ratio)))
+            .where((F.col("pages") > F.col("total") * F.lit(float(ratio)))
+                   & (F.col("pages") >= F.least(F.lit(least), "total")))
             .select("c.site", "line", "pages"))
 
 

@@ -184,6 +184,14 @@ def test_rare_footers_go_and_lines_of_copied_pages_stay(spark):
     assert sum(r.lines_dropped for r in got.values()) == 6
 
 
+def test_small_sites_lose_the_footer_of_all_their_pages(spark):
+    sites = ["one"] + ["two"] * 2 + ["four"] * 4
+    texts = [f"{prose(i, 12)}\nunique {i}\nContact {s}." for i, s in enumerate(sites)]
+    got = {r.doc_id: r for r in lines.drop_site_lines(table(spark, texts, sites)).collect()}
+    assert [got[i].lines_dropped for i in range(7)] == [0] + [1] * 6
+    assert got[0].text == texts[0] and not any("Contact" in got[i].text for i in range(1, 7))
+
+
 def test_repeated_passages_match_all_windows(spark):
     shared, rng = prose(77, 70), random.Random(2)
     texts = odd_texts() + [f"{prose(i, rng.randint(0, 90))} {shared} {prose(i + 500, 40)}" for i in range(12)]
