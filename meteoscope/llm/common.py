@@ -68,6 +68,12 @@ def map_texts(docs: DataFrame, row: Callable[[bytes], tuple], made: dict[str, st
         docs.select(*keep).schema, ", ".join(f"{name} {kind}" for name, kind in made.items())))
 
 
+def finite(vector: str) -> Column:
+    """Whether an array of numbers is not NULL and holds only finite ones."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x)
+                               & (F.abs(x) < F.lit(float("inf")))), F.lit(False))
+
+
 def in_cells(df: DataFrame, sizes: DataFrame, key: str, member: Column, block: int) -> DataFrame:
     """Deal the rows of each key to cells of at most about ``2 * block`` rows.
 
