@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteoscope.functions.stats import (
@@ -20,6 +20,7 @@ from meteoscope.functions.stats import (
     two_sided_p_from_r,
 )
 from meteoscope.operators.filters import drop_incomplete_rows
+from meteoscope.operators.ranks import with_average_rank
 from meteoscope.operators.reshape import unpivot_columns
 
 # Divisors turning raw tenths into degrees Celsius and centimetres.
@@ -147,21 +148,13 @@ def fitted_line(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x", y:
             .drop("slope", "intercept"))
 
 
-def _average_rank(col: str, by: Sequence[str]) -> Column:
-    """Rank of ``col`` within its group, ties sharing the mean of their ranks."""
-    first = F.rank().over(Window.partitionBy(*by).orderBy(F.col(col)))
-    ties = F.count(F.lit(1)).over(Window.partitionBy(*by, col))
-    return first + (ties - 1) / 2.0
-
-
 def rank_correlation(points: DataFrame, by: Sequence[str] = SERIES, x: str = "x",
                      y: str = "y") -> DataFrame:
     """Spearman's rank correlation of x and y per group (ties get average
     ranks) with its two-sided p-value from the t approximation, n - 2
-    degrees of freedom. NULL when n < 3 or either variable is constant.
-    Ranking sorts each group within one task; groups are series of cities."""
-    ranked = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-              .select(*by, _average_rank(x, by).alias("_rx"), _average_rank(y, by).alias("_ry")))
+    degrees of freedom. NULL when n < 3 or either variable is constant."""
+    both = points.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, x, y)
+    ranked = with_average_rank(with_average_rank(both, by, x, "_rx"), by, y, "_ry")
     agg = ranked.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.regr_sxx("_ry", "_rx").alias("_sxx"), F.regr_syy("_ry", "_rx").alias("_syy"),

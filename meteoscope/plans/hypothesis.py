@@ -13,7 +13,7 @@ from meteoscope.operators import lowess as lowess_ops
 from meteoscope.operators import stats, summary
 from meteoscope.operators.dimension import broadcast_if_small, listed_cities
 from meteoscope.operators.reshape import station_day_pivot, unpivot_columns
-from meteoscope.session import output_dir, work_dir
+from meteoscope.session import output_dir, staged, work_dir
 from meteoscope.sources.readers import read_summary_json, read_table
 from meteoscope.sources.writers import write_json_gzip, write_text_lines
 
@@ -103,7 +103,7 @@ def lowess_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lowess(spark: SparkSession, data_dir: str) -> DataFrame:
-    """LOWESS at anchor points with linear interpolation, for long series."""
+    """LOWESS within 1% of each series' range of visitors, for long series."""
     pts = stats.series_points(_summary(spark, data_dir)).select(*POINT_KEYS, "x", "y")
     return (lowess_ops.lowess_approx(pts, SERIES)
             .select(*POINT_KEYS, "x", "y", F.col("fitted").alias("fitted_est")))
@@ -111,8 +111,7 @@ def approx_lowess(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points, regression line and smoothed curve per series, as one table."""
-    pts = stats.series_points(_summary(spark, data_dir))
-    pts = lowess_ops._stable(pts)
+    pts = staged(stats.series_points(_summary(spark, data_dir)), "chart")
     keys = [*POINT_KEYS, "num_visitors", "x"]
     points = pts.select(*keys, F.lit("points").alias("layer"), F.col("y"))
     line = stats.fitted_line(pts).select(*keys, F.lit("line").alias("layer"), F.col("fitted").alias("y"))

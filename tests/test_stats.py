@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import brute
-from comparing import sf_dir
+from comparing import rows_equal, sf_dir
 from meteoscope.functions.stats import student_t_two_sided_p
 from meteoscope.operators import lowess, stats
+from meteoscope.operators.ranks import with_position
 from meteoscope.plans import hypothesis
 
 
@@ -141,3 +143,71 @@ def test_lowess_tiny_series(spark):
         got = {(r.element, r.x): r.fitted for r in fn(one.unionByName(two), ["element", "year"]).collect()}
         assert got[("TMAX", 3.0)] == 7.0
         assert got[("TMIN", 1.0)] == 5.0 and got[("TMIN", 2.0)] == 9.0
+
+
+def _hard_series(n=700):
+    """Smooth, far-spread, rounded, mostly equal and two-cluster x, with heavy-tailed y."""
+    rng = np.random.default_rng(1)
+    xs = {"smooth": rng.uniform(0, 30, n), "far": np.r_[rng.uniform(0, 1, n - 9), 10 ** rng.uniform(1, 5, 9)],
+          "rounded": np.round(rng.exponential(2, n)), "equal": np.where(rng.random(n) < .75, 3, rng.uniform(0, 9, n)),
+          "clusters": np.r_[rng.normal(0, 1, n // 2), rng.normal(50, 1, n - n // 2)]}
+    return {name: (x, np.sin(x / 3) * 1e5 + rng.standard_t(2, n) * 2e4) for name, x in xs.items()}
+
+
+@pytest.mark.parametrize("error,block", [(0, 40), (0.01, 250), (0.01, 5000)])
+def test_lowess_over_blocks_matches_direct_computation(spark, error, block):
+    data = _hard_series()
+    points = spark.createDataFrame([(k, i, float(a), float(b)) for k, (x, y) in data.items()
+                                    for i, (a, b) in enumerate(zip(x, y))], "name string, i int, x double, y double")
+    if error:
+        got = lowess.lowess_approx(points, ["name"], error, least_block=block).collect()
+    else:
+        got = lowess.lowess(points, ["name"], least_block=block).collect()
+    fitted = {(r.name, r.i): r.fitted for r in got}
+    assert len(got) == len(fitted) == points.count()
+    for name, (x, y) in data.items():
+        miss = max(abs(fitted[name, i] - e) for i, e in enumerate(brute.lowess(x, y)))
+        assert miss <= max(error, 1e-9) * (y.max() - y.min()), name
+
+
+def test_lowess_leaves_unusable_points_unfitted(spark):
+    points = spark.createDataFrame([(None, 1.0, 5.0), (None, 2.0, 5.0), (None, None, 1.0), (None, float("nan"), 1.0),
+                                    (None, 1.0, float("inf"))], "name string, x double, y double")
+    assert sorted(lowess.lowess(points, ["name"]).toPandas().fitted.dropna()) == [5.0, 5.0]
+    assert lowess.lowess(points.where("x = 7"), ["name"]).count() == 0
+
+
+def test_rank_correlation_matches_direct_ranks(spark):
+    rng = np.random.default_rng(4)
+    x, y = rng.integers(0, 40, 500).astype(float), rng.integers(0, 9, 500).astype(float)
+    y += x / 10
+    got = stats.rank_correlation(_points(spark, x, y).unionByName(_points(spark, [1, 1], [2, 3], "TMIN"))).collect()
+    ranks = [np.array([(v < a).sum() + ((v == a).sum() + 1) / 2 for a in v]) for v in (x, y)]
+    by_element = {r.element: r for r in got}
+    assert by_element["TMAX"].n == 500 and by_element["TMIN"].spearman_rho is None
+    assert math.isclose(by_element["TMAX"].spearman_rho, np.corrcoef(*ranks)[0, 1], rel_tol=1e-9)
+
+
+def test_positions_count_within_groups(spark):
+    rows = [(g, v) for g, n in (("a", 300), ("b", 1), (None, 20)) for v in [None, *range(n), 7, 7]]
+    got = with_position(spark.createDataFrame(rows, "g string, v int").repartition(5), ["g"], ["v"]).collect()
+    for g in ("a", "b", None):
+        mine = sorted((r.position, r.v) for r in got if r.g == g)
+        assert [p for p, _ in mine] == list(range(len(mine)))
+        assert [v for _, v in mine] == sorted((v for k, v in rows if k == g), key=lambda v: -1 if v is None else v)
+
+
+def test_chart_has_three_layers_per_city(spark):
+    folder = sf_dir("sf0.01")
+    layers = {}
+    for r in hypothesis.chart_series(spark, folder).collect():
+        layers.setdefault(r.layer, []).append((r.element, r.year, r.station, r.city, r.country, r.num_visitors, r.x, r.y))
+    points = [(*r[:6], r.x, r.y) for r in hypothesis.city_series(spark, folder)
+              .select("element", "year", "station", "city", "country", "num_visitors", "x", "y").collect()]
+    curve = [(r.element, r.year, r.station, r.city, r.country, int(r.y), r.x, r.fitted)
+             for r in hypothesis.lowess_smooth(spark, folder).collect()]
+    line = [(r.element, r.year, r.station, r.city, r.country, int(r.y), r.x, r.fitted)
+            for r in hypothesis.regression_fitted_line(spark, folder).collect()]
+    for name, expected in (("points", points), ("line", line), ("smooth", curve)):
+        rows_equal(layers.pop(name), expected)
+    assert not layers
