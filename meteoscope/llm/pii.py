@@ -16,6 +16,7 @@ from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
 from math import isqrt
+from unicodedata import combining, normalize
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,8 +143,16 @@ def _social(text: str, key: bytes, back: bool) -> str | None:
             return _spell(text, digits, DIGITS)
 
 
+# Country calling codes of one or two digits; all others have three.
+SHORT_CODES = ("1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+               "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98").split()
+COUNTRY_CODE = re.compile(rf"\+(?:{'|'.join(SHORT_CODES)}|\d{{3}})(?:[ .-]?\(0\))?|")
+
+
 def _phone(text: str, key: bytes, back: bool) -> str | None:
-    lead = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
+    """The country code stays, and so does a zero in brackets behind it. The rest
+    is permuted by its digits alone, however they are grouped."""
+    lead = COUNTRY_CODE.match(text)[0]
     digits = "".join(c for c in text[len(lead):] if c in DIGITS)
     if not 7 <= len(digits) <= 14:
         return None
@@ -158,11 +167,38 @@ def _address(text: str, key: bytes, back: bool) -> str | None:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+# Letters of mail names beside ASCII's: Latin, combining marks, Greek and Cyrillic.
+NAME_RANGES = ((0xC0, 0x250), (0x300, 0x370), (0x370, 0x530))
+LETTERS = "A-Za-z" + "".join(f"{chr(a)}-{chr(b - 1)}" for a, b in NAME_RANGES)
+NAME = LETTERS + r"0-9_.%+'\-"
+NAME_SYMBOLS = [ALPHANUMERIC] + [
+    "".join(c for c in map(chr, range(a, b)) if c.lower() == c and (c.isalpha() or combining(c)))
+    for a, b in NAME_RANGES]
+SYMBOLS_OF = {c: among for among in NAME_SYMBOLS for c in among}
+
+
 def _mail(text: str, key: bytes, back: bool) -> str | None:
-    name, _, host = text.partition("@")
-    symbols = "".join(c for c in name.lower() if c in ALPHANUMERIC)
-    new = iter(_symbols(symbols, ALPHANUMERIC, key, "mail", back))
-    return "".join(next(new) if c in ALPHANUMERIC else c for c in name.lower()) + "@" + host
+    """Letters and digits of the name become others of the same script. Names are
+    permuted 64 characters at a time, the longest that mail allows."""
+    name, _, host = text.rpartition("@")
+    name, out = normalize("NFC", name.lower()), []
+    for start in range(0, len(name), 64):
+        part = name[start:start + 64]
+        value, size = 0, 1
+        for among in filter(None, map(SYMBOLS_OF.get, part)):
+            size *= len(among)
+        for c in part:
+            if among := SYMBOLS_OF.get(c):
+                value = value * len(among) + among.index(c)
+        value = permute(value, size, key, "mail", back) if size > 1 else 0
+        new = []
+        for c in reversed(part):
+            if among := SYMBOLS_OF.get(c):
+                value, digit = divmod(value, len(among))
+                c = among[digit]
+            new.append(c)
+        out += reversed(new)
+    return "".join(out) + "@" + host
 
 
 def _token(text: str, key: bytes, back: bool) -> str | None:
@@ -205,14 +241,15 @@ def _date(text: str, key: bytes, back: bool) -> str | None:
 
 #: Kind, pattern and pseudonym; a pseudonym of None means: not a valid value.
 KINDS: list[tuple[str, str, Callable[[str, bytes, bool], str | None]]] = [
-    ("mail", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
+    # A name is only sought from its first character, so a long run is read once.
+    ("mail", rf"(?<![{NAME}])[{NAME}]++@(?:[{LETTERS}0-9-]+\.)+[{LETTERS}]{{2,}}", _mail),
     ("iban", r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", _iban),
     ("token", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{32,64}(?![A-Za-z0-9])", _token),
     ("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
     ("date", r"(?<![\d./-])(?:\d{4}(?P<m>[-/.])\d{2}(?P=m)\d{2}|\d{2}(?P<k>[-/.])\d{2}(?P=k)\d{4})(?![/-]?\d)", _date),
     ("social", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?!-?\d)", _social),
     ("card", r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)", _card),
-    ("phone", r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
+    ("phone", r"(?<![\d+])(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?(?:\(\d{2,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
               r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)", _phone),
 ]
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern, _ in KINDS))

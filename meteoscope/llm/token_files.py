@@ -101,10 +101,12 @@ class Codes:
         return out
 
 
-# What needs the tokenizer's own normalisation: white space other than ASCII's,
-# and the one letter whose lower case depends on its place.
+# What needs the tokenizer's own normalisation: characters on which it and Python
+# differ over white space, the one letter whose lower case depends on its place, and
+# letters with a case that came with Unicode 16.
 SPECIAL = re.compile(
-    "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u03a3]")
+    "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u03a3"
+    "\u1c89\ua7cb-\ua7dc\U00010d50-\U00010d65\U00016ea0-\U00016eb8]")
 MARKS = ".,;:!?#$%&*|"
 
 
@@ -146,7 +148,7 @@ class WordEncoder:
         return new
 
     def __call__(self, text: str) -> np.ndarray:
-        if not text.isascii() and (SPECIAL.search(text) or not is_normalized("NFC", text)):
+        if SPECIAL.search(text) or not text.isascii() and not is_normalized("NFC", text):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
         words = text.lower().split()
         ids = list(map(self.known.get, words))

@@ -6,8 +6,10 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
+from unicodedata import normalize
 
 import numpy as np
 import pytest
@@ -228,6 +230,17 @@ def test_token_files_give_back_every_id(spark, scratch):
         start += len(want)
 
 
+def test_every_character_is_encoded_as_by_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, words = Tokenizer.from_file(path), token_files.WordEncoder(path)
+    whole.encode_special_tokens = True
+    for c in map(chr, [*range(0x600), *range(0x1C80, 0x1C90), *range(0x2000, 0x2100), 0x3000]):
+        text = f"foo{c}bar b{c}. {c}az"
+        assert words(text).tolist() == whole.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_single_tokens_are_read_directly():
     ids = np.random.default_rng(0).choice([0, 5, 255, 256, 49407, 65536, 2 ** 32 - 1], 5000).astype(np.uint32)
     codes = token_files.Codes(token_files.pack(ids))
@@ -283,6 +296,34 @@ def test_pseudonyms_keep_the_format_and_can_be_undone(kind):
     assert pii.pseudonymise(value, b"another key")[0] != first
 
 
+@pytest.mark.parametrize("ways", [  # made-up numbers
+    ["+1 (555) 010-9999", "+15550109999", "+1 555 010 9999", "+1-555-010-9999", "(555) 010-9999", "555.010.9999"],
+    ["+44 (0)20 7946 0958", "+442079460958", "+44 20 7946 0958"], ["+353 1 234 5678", "+35312345678"]])
+def test_one_phone_number_has_one_pseudonym(ways):
+    national = set()
+    for value in ways:
+        text, n = pii.pseudonymise(value, b"k")
+        code = re.match(r"\+(44|353|1|)(?: \(0\))?|", value)[0]
+        assert n == 1 and text.startswith(code) and text != value
+        national.add(re.sub(r"\D", "", text[len(code):]))
+    assert len(national) == 1
+
+
+@pytest.mark.parametrize("name", ["müller", "O'Neil.Müller", "иван.п", "mu\u0308ller", "_.x+y", "a" * 200])  # made up
+def test_no_part_of_a_mail_name_stays(name):
+    text, n = pii.pseudonymise(f"to {name}@x.org.", b"k")
+    new = re.fullmatch(r"to (.+)@x\.org\.", text)[1]
+    assert n == 1 and not any(len(part) > 1 and part in new for part in re.split(r"\W", name.lower()))
+    assert pii.pseudonymise(text, b"k", back=True)[0] == f"to {normalize('NFC', name.lower())}@x.org."
+
+
+@pytest.mark.parametrize("text", ["a1" * 500_000, "a@" * 500_000, "x@" + "a." * 500_000, "1" * 1_000_000])
+def test_long_unbroken_texts_take_seconds(text):
+    start = time.monotonic()
+    assert pii.pseudonymise(text, b"k") == (text, 0)
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize("before, value, after", [  # made up, with right check digits
     ("", "4111 1111 1111 1111", " 12/26"), ("", "4111 1111 1111 1111", " 123"),
     ("no 12 ", "4111 1111 1111 1111", ""), ("1234 5678 ", "4111 1111 1111 1111", " 12/26"),
