@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meteoscope.session import new_run_dir
+from meteoscope.session import staged
 
 # A word is a run of characters other than ASCII white space; ``bytes.split``
 # without arguments cuts UTF-8 text at exactly the same characters.
@@ -22,20 +22,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back, which
-    cuts its lineage and survives the loss of executors."""
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def join_facts(docs: DataFrame, facts: DataFrame, how: str, broadcast_rows: int = 200_000) -> DataFrame:
-    """Join ``facts``, a staged table with one small row per document, to the
-    texts by ``doc_id``: broadcast up to ``broadcast_rows`` rows, beyond that
-    by a shuffle of both."""
-    return docs.join(F.broadcast(facts) if facts.count() <= broadcast_rows else facts, "doc_id", how)
+def join_facts(docs: DataFrame, facts: DataFrame, how: str, broadcast_bytes: int = 1 << 24) -> DataFrame:
+    """Join ``facts``, a staged table with one row per document, to the texts by
+    ``doc_id``: broadcast up to ``broadcast_bytes``, beyond that by a shuffle of
+    both. Lists count by their length."""
+    lists = [F.coalesce(F.size(f.name), F.lit(0)) for f in facts.schema if isinstance(f.dataType, T.ArrayType)]
+    width = sum((8 * size for size in lists), F.lit(16 + 8 * len(facts.columns)))
+    size = facts.agg(F.coalesce(F.sum(width), F.lit(0))).first()[0]
+    return docs.join(F.broadcast(facts) if size <= broadcast_bytes else facts, "doc_id", how)
 
 
 ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(),

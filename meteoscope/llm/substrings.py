@@ -143,20 +143,41 @@ def window_prints(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
     return out[0], out[1]
 
 
+def once_each(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[list[np.ndarray], list[pa.Array]]:
+    """Each combination of ``keys`` once, with lists of the values found there."""
+    order = np.lexsort([values[0], *keys])
+    keys, values = [k[order] for k in keys], [v[order] for v in values]
+    new = np.append(True, np.any([k[1:] != k[:-1] for k in keys], axis=0))[:len(order)]
+    ends = pa.array(np.append(np.flatnonzero(new), len(order)), pa.int32())
+    return [k[new] for k in keys], [pa.ListArray.from_arrays(ends, pa.array(v.astype(np.int32))) for v in values]
+
+
+def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places in a list to the first and last of each run without gaps."""
+    for batch in batches:
+        runs = []
+        for places in batch.column(1):
+            at = np.sort(places.values.to_numpy())
+            gap = np.flatnonzero(np.diff(at) > 1)
+            runs.append(np.stack([at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)]], axis=1).ravel())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, pa.list_(pa.int32()))],
+                                         ["doc_id", "windows"])
+
+
 def repeated_spans(docs: DataFrame, window: int = 50, rounds: int = 6,
-                   broadcast_rows: int = 200_000) -> DataFrame:
+                   broadcast_bytes: int = 1 << 24) -> DataFrame:
     """Where documents repeat a passage of a document with a smaller ``doc_id``.
 
-    Returns ``doc_id`` and ``windows``: the first word of every repeated window
-    in ascending order, or -1 alone where the whole text is a copy. Documents
-    without repeats, and rows without ``doc_id``, are left out.
+    Returns ``doc_id`` and ``windows``: the first and the last window of every run
+    of repeated windows, in ascending order, or -1 alone where the whole text is a
+    copy. Documents without repeats, and rows without ``doc_id``, are left out.
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     digests = texts.select("doc_id", F.sha2("text", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     copies = staged(digests.join(first.where("first < last"), "digest").where("doc_id > first")
                     .select("doc_id").distinct(), "copies")
-    texts = join_facts(texts, copies, "left_anti", broadcast_rows).select(
+    texts = join_facts(texts, copies, "left_anti", broadcast_bytes).select(
         "doc_id", F.col("text").cast("binary"))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,22 +192,23 @@ def repeated_spans(docs: DataFrame, window: int = 50, rounds: int = 6,
                     size += len(words)
                 if codes and (size > 200_000 or i == batch.num_rows):
                     for text_no, place, name, a, b in marks(codes, window, rounds):
+                        (text_no, name), lists = once_each([text_no, name], [place, a, b])
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.array(ids)[text_no]), pa.array(name.view(np.int64)),
-                             *(pa.array(x.astype(np.int32)) for x in (place, a, b))],
+                            [pa.array(np.array(ids)[text_no]),
+                             pa.array(name.view(np.int64), mask=np.full(len(name), (place < 0).any())), *lists],
                             ["doc_id", "name", "place", "first", "last"])
                     ids, codes, size = [], [], 0
 
     marked = staged(texts.mapInArrow(
-        mark, "doc_id long, name long, place int, first int, last int"), "marks")
-    named = marked.where("place >= 0")
+        mark, "doc_id long, name long, place array<int>, first array<int>, last array<int>"), "marks")
+    named = marked.where("name IS NOT NULL")
     shared = named.groupBy("name").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where(
         "a < b").select("name")
     facts = ["place", "first", "last"]
     possible = named.join(shared, "name").select("doc_id", *facts).unionByName(
-        marked.where("place < 0").select("doc_id", *facts))
+        marked.where("name IS NULL").select("doc_id", *facts))
     possible = possible.groupBy("doc_id").agg(F.collect_list(F.struct(*facts)).alias("marks")).select(
-        "doc_id", *(F.col("marks")[c].alias(c) for c in facts))
+        "doc_id", *(F.flatten(F.col("marks")[c]).alias(c) for c in facts))
 
     def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,22 +228,22 @@ def repeated_spans(docs: DataFrame, window: int = 50, rounds: int = 6,
                 at = np.flatnonzero(in_spans(spans.values.to_numpy().reshape(-1, 2),
                                              len(words) - window + 1))
                 a, b = window_prints(word_codes(words), window)
+                (a, b), lists = once_each([a[at], b[at]], [at])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(a[at].view(np.int64)), pa.array(b[at].view(np.int64)),
-                     pa.array(np.full(len(at), doc_id)), pa.array(at.astype(np.int32))],
-                    ["a", "b", "doc_id", "at"])
+                    [pa.array(a.view(np.int64)), pa.array(b.view(np.int64)),
+                     pa.array(np.full(len(a), doc_id)), *lists], ["a", "b", "doc_id", "at"])
 
-    windows = staged(join_facts(texts, possible, "inner", broadcast_rows).mapInArrow(
-        compare, "a long, b long, doc_id long, at int"), "windows")
+    windows = staged(join_facts(texts, possible, "inner", broadcast_bytes).mapInArrow(
+        compare, "a long, b long, doc_id long, at array<int>"), "windows")
     known = windows.groupBy("a", "b").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias(
         "latest")).where("earliest < latest").select("a", "b", "earliest")
     repeats = windows.join(known, ["a", "b"]).where("doc_id > earliest").groupBy("doc_id").agg(
-        F.array_sort(F.collect_list("at")).alias("windows"))
+        F.flatten(F.collect_list("at"))).mapInArrow(_ranges, "doc_id long, windows array<int>")
     return repeats.unionByName(copies.select("doc_id", F.array(F.lit(-1)).alias("windows")))
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50, rounds: int = 6,
-                           broadcast_rows: int = 200_000) -> DataFrame:
+                           broadcast_bytes: int = 1 << 24) -> DataFrame:
     """Each document without the words that repeat an earlier document.
 
     A word goes if some ``window`` consecutive words around it also stand in a
@@ -232,8 +254,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, rounds: int = 6,
     ``doc_id`` tells texts apart: rows that repeat it are treated alike, and
     rows without it stay whole.
     """
-    spans = staged(repeated_spans(docs, window, rounds, broadcast_rows), "spans")
-    joined = join_facts(docs.select("doc_id", "text"), spans, "left", broadcast_rows)
+    spans = staged(repeated_spans(docs, window, rounds, broadcast_bytes), "spans")
+    joined = join_facts(docs.select("doc_id", "text"), spans, "left", broadcast_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,7 +265,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, rounds: int = 6,
                 n = len(words)
                 if starts.is_valid and n >= window:
                     at = starts.values.to_numpy()
-                    gone = np.stack([at, at + window], axis=1) if at[0] >= 0 else np.array([[0, n]])
+                    gone = at.reshape(-1, 2) + [0, window] if at[0] >= 0 else np.array([[0, n]])
                     words = [words[i] for i in np.flatnonzero(~in_spans(gone, n))]
                 rows.append((n, n - len(words), b" ".join(words)))
             columns = zip(*rows) if rows else [[]] * 3

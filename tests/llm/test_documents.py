@@ -199,9 +199,9 @@ def test_repeated_passages_match_all_windows(spark):
     texts = odd_texts() + [f"{prose(i, rng.randint(0, 90))} {shared} {prose(i + 500, 40)}" for i in range(12)]
     texts += near_copies(8, 6) + [" ".join(shared.split()[:49]), "la " * 60, "la " * 49, shared]
     texts += [("la lu " * 90), "x " + "la lu " * 40]
-    for limit in (0, 200_000):
+    for limit in (0, 1 << 24):
         got = {r.doc_id: r for r in substrings.drop_repeated_passages(
-            table(spark, texts), broadcast_rows=limit).collect()}
+            table(spark, texts), broadcast_bytes=limit).collect()}
         first = {}
         for i, text in enumerate(texts):
             words = WORD.findall(text or "")
