@@ -9,11 +9,12 @@ asked for follows from the recall wanted at the similarity threshold.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb, erf, sqrt
+from functools import lru_cache
+from math import acos, comb, erf, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoscope.llm.common import connected_components, in_cells, staged, whole_groups
@@ -35,6 +36,39 @@ def least_collisions(threshold: float, lines: int, window: float, recall: float)
     return 0
 
 
+def grouping(rows: Column, block: int, threshold: float, recall: float) -> tuple[Column, Column]:
+    """How many lines part a label of ``rows`` vectors into groups of about
+    ``block``, and in how many rounds a pair at ``threshold`` meets with ``recall``.
+
+    A line parts two vectors with the share that their angle has of a half-turn.
+    Where so many rounds cost more than all pairs do, there is one group.
+    """
+    lines = F.ceil(F.log2(F.greatest(rows / block, F.lit(1.0))))
+    together = F.pow(F.lit(1 - acos(min(threshold, 1.0)) / pi), lines)
+    rounds = F.greatest(F.lit(1), F.ceil(log(1 - recall) / F.log(1 - together)))
+    worth = (lines > 0) & (rounds < F.pow(F.lit(2), lines))
+    return (F.when(worth, lines).otherwise(0).cast("int"), F.when(worth, rounds).otherwise(1).cast("int"))
+
+
+@lru_cache(64)
+def _planes(size: int, lines: int, seed: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((size, lines))
+
+
+def _grouped(seed: int, names: list[str]):
+    """Add the group of each vector in every round; see ``grouping``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = []
+            for x, lines, rounds in zip(*(batch.column(c) for c in ("embedding", "lines", "rounds"))):
+                x, lines, rounds = x.values.to_numpy().astype(float), lines.as_py(), rounds.as_py()
+                side = x / np.abs(x).max() @ _planes(len(x), lines * rounds, seed) > 0
+                groups.append(side.reshape(rounds, lines) @ (1 << np.arange(lines)))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in names), pa.array(groups, pa.list_(pa.int64()))], [*names, "groups"])
+    return run
+
+
 def collisions(queries: np.ndarray, points: np.ndarray, window: float) -> np.ndarray:
     """For each query and point, on how many lines (columns) the point lies in
     the window centred on the query."""
@@ -82,9 +116,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, lines: i
     classes = staged(good.groupBy("label", "embedding").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         .withColumn("key", F.xxhash64("label", F.size("embedding"))), "vector-classes")
-    sizes = classes.groupBy("key").agg(F.count("*").alias("n"))
-    cells = in_cells(classes, sizes, "key", F.col("id"), block).select(
-        "cell", "id", "copies", "own", "cross", F.col("embedding").cast("array<double>"))
+    lines_apart, rounds = grouping(F.count("*"), block, threshold, recall)
+    labels = classes.groupBy("key").agg(lines_apart.alias("lines"), rounds.alias("rounds"))
+    names = ["key", "id", "copies", "embedding"]
+    grouped = classes.select(*names).join(labels, "key").mapInArrow(
+        _grouped(seed + 1, names), f"key long, id long, copies long, "
+                                   f"embedding {classes.schema['embedding'].dataType.simpleString()}, groups array<long>")
+    grouped = staged(grouped, "vector-groups").select("*", F.posexplode("groups").alias("round", "group")).withColumn(
+        "key", F.xxhash64("key", "round", "group"))
+    sizes = grouped.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    cells = in_cells(grouped, sizes, "key", F.col("id"), block).select(
+        "cell", "id", "copies", "own", "cross", "embedding", "groups", "round")
     need = least_collisions(threshold, lines, window, recall)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +135,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, lines: i
             bounds = np.flatnonzero(np.diff(cell, prepend=~cell[0], append=~cell[-1]))
             for s, e in zip(bounds[:-1], bounds[1:]):
                 ids, copies, own, cross = (c.to_numpy() for c in table.slice(s, e - s).columns[1:5])
-                x = np.array(table.column(5).slice(s, e - s).to_pylist())
+                x, groups = (c.combine_chunks().flatten().to_numpy().reshape(e - s, -1)
+                             for c in table.slice(s, e - s).columns[5:7])
+                x, done = x.astype(float), table.column(7)[s].as_py()
                 x /= np.abs(x).max(axis=1, keepdims=True)
                 x /= np.linalg.norm(x, axis=1, keepdims=True)
                 at = x @ np.random.default_rng(seed).standard_normal((x.shape[1], lines))
@@ -107,6 +151,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, lines: i
                     (x[i[k:k + 65536]] * x[j[k:k + 65536]]).sum(axis=1) >= threshold
                     for k in range(0, len(i), 65536))])
                 i, j = i[close], j[close]
+                new = (groups[i, :done] != groups[j, :done]).all(axis=1)  # did not meet before
+                i, j = i[new], j[new]
                 links = (np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids)))
                 root, linked = _roots(i, j, len(ids)), links > 0
                 yield pa.RecordBatch.from_arrays(

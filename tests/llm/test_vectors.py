@@ -57,3 +57,17 @@ def test_asked_count_follows_from_recall():
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame(
         [], "vec_id long, label int, embedding array<float>")).count() == 0
+
+
+def test_default_recall_over_several_groups(spark):
+    rng = np.random.default_rng(7)
+    base = rng.standard_normal((900, 64))
+    x = np.concatenate([base + rng.standard_normal(base.shape) * s for s in (0, 0.15, 0.2, 0.25)])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    vectors = spark.createDataFrame([(i, 1, v) for i, v in enumerate(x.tolist())],
+                                    "vec_id long, label int, embedding array<double>").repartition(4)
+    for block in (100, 2048):  # 36 groups a round, and one
+        got = {r.vec_id: r.n_links for r in near_duplicate_vectors(vectors, block=block).collect()}
+        assert all(got[i] <= n for i, n in enumerate(links))
+        assert sum(got.values()) >= 0.99 * links.sum() > 0
