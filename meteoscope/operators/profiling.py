@@ -7,7 +7,7 @@ the shuffle as individual lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteoscope.functions.dates import parse_compact_date
@@ -84,16 +84,18 @@ def element_inventory(raw: DataFrame) -> DataFrame:
         F.countDistinct("day").alias("n_days"), F.count(F.lit(1)).alias("n_lines"))
 
 
-def out_of_range_readings(raw: DataFrame) -> DataFrame:
-    """Quality-passed TMAX, TMIN and PRCP lines holding the -9999 sentinel
-    ('sentinel') or a physically implausible value ('range')."""
+def implausible() -> Column:
+    """Why the value of a TMAX, TMIN or PRCP line can't be right: the -9999
+    sentinel ('sentinel') or a physically implausible value ('range'); else NULL."""
     v, e = F.col("value"), F.col("observation")
     t_lo, t_hi = TEMPERATURE_RANGE
     p_lo, p_hi = PRECIPITATION_RANGE
-    rule = (F.when(v == -9999, F.lit("sentinel"))
-            .when(e.isin("TMAX", "TMIN") & ((v < t_lo) | (v > t_hi)), F.lit("range"))
-            .when((e == "PRCP") & ((v < p_lo) | (v > p_hi)), F.lit("range")))
-    return (raw.select("station", "date", "observation", "value", "received_at", "qflag")
-            .where(F.col("qflag").isNull() & v.isNotNull() & e.isin("TMAX", "TMIN", "PRCP"))
-            .select("station", "date", "observation", "value", "received_at", rule.alias("rule"))
+    return F.when(e.isin("TMAX", "TMIN", "PRCP"), F.when(v == -9999, F.lit("sentinel")).when(
+        F.when(e == "PRCP", (v < p_lo) | (v > p_hi)).otherwise((v < t_lo) | (v > t_hi)), F.lit("range")))
+
+
+def out_of_range_readings(raw: DataFrame) -> DataFrame:
+    """Quality-passed lines whose value is implausible, and why."""
+    return (raw.where(F.col("qflag").isNull())
+            .select("station", "date", "observation", "value", "received_at", implausible().alias("rule"))
             .where(F.col("rule").isNotNull()))

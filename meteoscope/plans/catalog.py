@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteoscope.plans import cities, extract, hypothesis, nearby, readings, steps, study, summary, visitors
+from meteoscope.plans import cities, extract, hypothesis, nearby, readings, records, steps, study, summary, visitors
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -121,5 +121,10 @@ QUERIES: dict[str, Query] = {
     "station_reassignment_suggestions": nearby.station_reassignment_suggestions,
     "forest_feature_importance_by_year": visitors.forest_feature_importance_by_year,
     "score_new_readings": visitors.score_new_readings,
+    "report_confidence_intervals": hypothesis.report_confidence_intervals,
+    "station_breaks": records.station_breaks,
+    "station_seasonal_curves": records.station_seasonal_curves,
+    "coverage_by_level": records.coverage_by_level,
+    "city_weather_spells": records.city_weather_spells,
     "visitor_linear_baseline": visitors.visitor_linear_baseline,
 }

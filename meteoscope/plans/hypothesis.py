@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from meteoscope.operators import lowess as lowess_ops
 from meteoscope.operators import stats, summary
 from meteoscope.operators.dimension import broadcast_if_small, listed_cities
+from meteoscope.operators.resampling import STATISTICS, regression_intervals
 from meteoscope.operators.reshape import station_day_pivot, unpivot_columns
 from meteoscope.session import output_dir, staged, work_dir
 from meteoscope.sources.readers import read_summary_json, read_table
@@ -167,3 +168,13 @@ def visitor_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman's rank correlation of visitors with each series' yearly mean,
     robust to the few very large cities that dominate Pearson's r."""
     return stats.rank_correlation(stats.series_points(_summary(spark, data_dir)))
+
+
+def report_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% intervals of slope, intercept and correlation per series, over resamples
+    of the cities. A series without cities has NULL statistics."""
+    points = stats.series_points(_summary(spark, data_dir))
+    found = regression_intervals(points, SERIES, ["station", "city", "country"])
+    every = spark.createDataFrame([(e, y, s) for e in stats.DEFAULT_DIVISORS for y in (2016, 2017) for s in STATISTICS],
+                                  "element string, year int, statistic string")
+    return every.join(found, [*SERIES, "statistic"], "left").fillna(0, "n")
