@@ -14,15 +14,22 @@ which ``upsert_log`` merges by key.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from meteoscope.functions.dates import parse_compact_date, utc_date
+from meteoscope.functions.text import is_station_id
 from meteoscope.operators import deliveries, validation
 from meteoscope.operators.dimension import broadcast_if_small, listed_cities
 from meteoscope.operators.reshape import pivot_elements
+from meteoscope.operators.summary import city_climate_summary
 from meteoscope.sources.readers import read_if_written
 from meteoscope.streaming.sinks import read_upserted, upsert_batch_writer, use_rocksdb_state
 
@@ -96,18 +103,23 @@ def read_latest_readings(spark: SparkSession, job: str) -> DataFrame:
 
 # -- daily extract kept current --------------------------------------------------
 
+def _listed_days(stream: DataFrame, dim: DataFrame, start: str, end: str) -> DataFrame:
+    """Station-days of listed stations, a running minimum per element."""
+    use_rocksdb_state(stream.sparkSession)
+    lines = (stream.select("station", "date", "observation", "value", "qflag")
+             .join(dim.select("station").distinct(), "station", "left_semi")
+             .where(F.col("qflag").isNull() & F.col("observation").isin(*EXTRACT_ELEMENTS)
+                    & (F.col("date") >= start) & (F.col("date") < end)))
+    return pivot_elements(lines, keys=("station", "date")).withColumnRenamed("date", "date_text")
+
+
 def start_extract_daily(stream: DataFrame, cities: DataFrame, job: str, start: str = "20160101",
                         end: str = "20180101", available_now: bool = True) -> StreamingQuery:
     """The wide daily extract kept current: station-day minima per element
     are running aggregates; each batch re-joins the station-days it revised
     to the (broadcast, size-checked) city list and upserts their rows."""
-    use_rocksdb_state(stream.sparkSession)
     dim, _ = broadcast_if_small(listed_cities(cities))
-    lines = (stream.select("station", "date", "observation", "value", "qflag")
-             .join(dim.select("station").distinct(), "station", "left_semi")
-             .where(F.col("qflag").isNull() & F.col("observation").isin(*EXTRACT_ELEMENTS)
-                    & (F.col("date") >= start) & (F.col("date") < end)))
-    days = pivot_elements(lines, keys=("station", "date")).withColumnRenamed("date", "date_text")
+    days = _listed_days(stream, dim, start, end)
 
     def to_daily(batch: DataFrame) -> DataFrame:
         return (batch.join(dim, "station")
@@ -124,6 +136,102 @@ def read_extract_daily(spark: SparkSession, job: str) -> DataFrame:
         "station", "prcp", "tmax", "tmin", "date", "city", "country", "num_visitors")
 
 
+# -- city summary kept current ------------------------------------------------------
+
+def start_city_summary(stream: DataFrame, cities: DataFrame, job: str, start: str = "20160101",
+                       end: str = "20180101", buckets: int = 64, available_now: bool = True) -> StreamingQuery:
+    """The six-mean city summary kept current from new lines alone.
+
+    The state holds each station-day's smallest value per element. A batch stores
+    the days it revised, reads the stored days of the stations among them, one row
+    a day, and stores the summary rows of these stations anew. Days lie in
+    ``buckets`` of stations, so a batch with few stations opens few files. A batch
+    replayed after a restart overwrites what it stored.
+    """
+    dim, _ = broadcast_if_small(listed_cities(cities))
+    revised = _listed_days(stream, dim, start, end).withColumn(
+        "bucket", F.pmod(F.xxhash64("station"), F.lit(buckets)).cast("int"))
+    path, schema = f"{job}/out/summary_days", revised.schema
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{path}/batch_id={batch_id:012d}"
+        batch.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        spark = batch.sparkSession
+        touched = spark.read.schema(schema).parquet(folder).select("station", "bucket").distinct()
+        opened = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        if not opened:
+            return
+        days = read_upserted(
+            spark, path, ["station", "date_text"], StructType([*schema.fields, StructField("batch_id", LongType())]),
+            lambda log: log.where(F.col("bucket").isin(opened)).join(touched, ["station", "bucket"], "left_semi"))
+        daily = days.withColumn("date", parse_compact_date("date_text")).join(dim, "station")
+        city_climate_summary(daily).write.mode("overwrite").parquet(f"{job}/out/summary/batch_id={batch_id:012d}")
+
+    return _start(revised, "summary", job, "update", writer=write, available_now=available_now)
+
+
+def read_city_summary(spark: SparkSession, job: str) -> DataFrame:
+    """The current summary; none of its rows ever vanishes."""
+    return read_upserted(spark, f"{job}/out/summary", ["station"])
+
+
+# -- stations that fall silent ------------------------------------------------------
+
+def merged_intervals(starts: np.ndarray, ends: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join intervals that lie no more than ``gap`` apart."""
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    apart = np.flatnonzero(starts[1:] - ends[:-1] > gap)
+    return starts[np.append(0, apart + 1)], ends[np.append(apart, len(ends) - 1)]
+
+
+def start_silent_stations(stream: DataFrame, job: str, days: int = 30, available_now: bool = True) -> StreamingQuery:
+    """An alarm for each station that sends no line for more than ``days`` days.
+
+    Batches come in order of arrival; older lines than an earlier batch had are left
+    out. The state holds the intervals in which a station reported without such a
+    gap. A timer raises the alarm as soon as the lines of other stations show that
+    the time has passed, to the millisecond.
+    Each batch stores all silences of the stations that changed, so a silence has one
+    row, before and after it ends. Station ids have 11 characters of A-Z and 0-9.
+    """
+    use_rocksdb_state(stream.sparkSession)
+    gap = days * 24 * HOUR_MICROS
+
+    def silences(key: tuple, lines: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        starts, ends = map(np.array, state.get) if state.exists else (np.empty(0, np.int64),) * 2
+        times = [np.unique(part["at"].to_numpy(np.int64)) for part in lines] if not state.hasTimedOut else []
+        starts, ends = merged_intervals(np.concatenate([starts, *times]), np.concatenate([ends, *times]), gap)
+        state.update((starts.tolist(), ends.tolist()))
+        now, alarm = state.getCurrentWatermarkMs(), (int(ends[-1]) + gap) // 1000
+        silent = now > alarm
+        if not silent:
+            state.setTimeoutTimestamp(max(alarm, now + 1))
+        last = ends if silent else ends[:-1]
+        resumed = [*starts[1:].tolist(), None][:len(last)]
+        rows = list(zip(last.tolist(), resumed)) or [(None, None)]  # the station's stored rows no longer hold
+        yield pd.DataFrame({"station": key[0], "last": pd.array([r[0] for r in rows], "Int64"),
+                            "resumed": pd.array([r[1] for r in rows], "Int64")})
+
+    # Every line moves the clock: a filter that names received_at stays behind the watermark.
+    lines = stream.select("station", "received_at").withWatermark("received_at", "0 seconds").where(
+        is_station_id("station") & F.col("received_at").isNotNull())
+    found = lines.select("station", "received_at", F.unix_micros("received_at").alias("at")).groupBy(
+        "station").applyInPandasWithState(
+            silences, "station string, last long, resumed long", "starts array<long>, ends array<long>",
+            "update", GroupStateTimeout.EventTimeTimeout)
+    return _start(found, "silent", job, "update", writer=upsert_batch_writer(f"{job}/out/silent"),
+                  available_now=available_now)
+
+
+def read_silent_stations(spark: SparkSession, job: str, days: int = 30) -> DataFrame:
+    """One row per silence; ``resumed_at`` is NULL while it lasts."""
+    rows = read_upserted(spark, f"{job}/out/silent", ["station"]).where("last IS NOT NULL")
+    return rows.select("station", F.timestamp_micros("last").alias("last_received"),
+                       F.timestamp_micros(F.col("last") + days * 24 * HOUR_MICROS).alias("alarm_at"),
+                       F.timestamp_micros("resumed").alias("resumed_at"))
+
+
 # -- monitors --------------------------------------------------------------------------
 
 def start_late_arrivals(stream: DataFrame, job: str, available_now: bool = True) -> StreamingQuery:

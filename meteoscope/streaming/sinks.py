@@ -67,11 +67,13 @@ def _log_rows(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return base.unionByName(log.where(F.col("batch_id") > upto))
 
 
-def read_upserted(spark: SparkSession, path: str, key: Sequence[str], schema=None) -> DataFrame:
+def read_upserted(spark: SparkSession, path: str, key: Sequence[str], schema=None,
+                  some: Callable[[DataFrame], DataFrame] = lambda log: log) -> DataFrame:
     """The current table of an upsert log: per key, the rows written by the
     latest batch that touched the key (several rows when one key fans out,
-    as a station-day does to its cities)."""
-    log = _log_rows(spark, path, schema)
+    as a station-day does to its cities). ``some`` picks keys in the log, so
+    that the others aren't read."""
+    log = some(_log_rows(spark, path, schema))
     w = Window.partitionBy(*key)
     latest = log.withColumn("_last", F.max("batch_id").over(w))
     return latest.where(F.col("batch_id") == F.col("_last")).drop("batch_id", "_last")
