@@ -58,21 +58,24 @@ def station_day_pivot(observations: DataFrame, elements: Mapping[str, str] = ELE
 
 def pivot_all_element_codes(observations: DataFrame) -> DataFrame:
     """Quality-passed readings as one row per station and valid day with a
-    column for every well-formed element code that occurs (4 characters of
-    A-Z and 0-9; malformed codes such as ``' PRCP'`` are not elements).
+    column for every element code that occurs.
 
-    The distinct codes, which become the column names, are found first; then
-    every code becomes a conditional aggregate in one shuffle.
+    A code of 4 characters of A-Z and 0-9 names its column in lower case. Any
+    other, such as ``' PRCP'`` or ``'prcp'``, gets ``code_`` and its UTF-8 bytes in
+    hexadecimal, so names differ even when case is ignored. The distinct codes are
+    found first; then every code becomes a conditional aggregate in one shuffle.
     """
     kept = (observations
             .select("station", "date", "observation", "value", "qflag")
             .transform(filter_quality_passed)
-            .where(F.col("station").isNotNull() & is_element_code("observation"))
+            .where(F.col("station").isNotNull() & F.col("observation").isNotNull())
             .withColumn("day", parse_compact_date("date"))
             .where(F.col("day").isNotNull()))
-    codes = sorted(r[0] for r in kept.select("observation").distinct().collect())
+    name = F.when(is_element_code("observation"), F.lower("observation")).otherwise(
+        F.concat(F.lit("code_"), F.lower(F.hex(F.encode("observation", "UTF-8")))))
+    codes = kept.select("observation", name.alias("name")).distinct().collect()
     wide = pivot_elements(kept, keys=("station", "day"),
-                          elements={c: c.lower() for c in codes})
+                          elements={r.observation: r.name for r in sorted(codes, key=lambda r: r.name)})
     return wide.withColumnRenamed("day", "date")
 
 

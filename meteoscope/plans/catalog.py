@@ -126,5 +126,6 @@ QUERIES: dict[str, Query] = {
     "station_seasonal_curves": records.station_seasonal_curves,
     "coverage_by_level": records.coverage_by_level,
     "city_weather_spells": records.city_weather_spells,
+    "visitor_model_tuning": visitors.visitor_model_tuning,
     "visitor_linear_baseline": visitors.visitor_linear_baseline,
 }

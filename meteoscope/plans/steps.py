@@ -68,7 +68,8 @@ def sink_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cache_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality-passed readings of the three elements kept in memory (and on
-    disk when memory is short) for reuse by several jobs."""
+    disk when memory is short) for reuse by several jobs. The caller releases
+    them with ``unpersist()``."""
     kept = (_obs(spark, data_dir).select("station", "date", "observation", "value", "qflag")
             .transform(filters.filter_quality_passed).transform(filters.filter_elements)
             .drop("qflag"))

@@ -7,7 +7,9 @@ set; the forest scores the held-out rows (R²) and every complete 2017 row.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from meteoscope.operators import model
 from meteoscope.operators.imputation import gap_fill
 from meteoscope.plans.extract import daily_all_years
-from meteoscope.session import output_dir, work_dir
+from meteoscope.session import output_dir, staged, work_dir
 from meteoscope.sources.readers import read_table
 from meteoscope.sources.writers import write_csv_with_header
 
@@ -69,7 +71,7 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forest described: per feature its importance, with the
     number of trees, their largest depth and total nodes."""
-    fitted, rows = _forest(split_rows(spark, data_dir)), []
+    fitted, rows = _forest(staged(split_rows(spark, data_dir), "model-rows")), []
     if fitted is not None:
         trees = fitted.stages[-1].trees
         rows = [(name, float(v), len(trees), max(t.depth for t in trees), sum(t.numNodes for t in trees))
@@ -82,7 +84,7 @@ def forest_feature_importance_by_year(spark: SparkSession, data_dir: str) -> Dat
     """Per year with complete rows, the importance of each feature to a forest
     fitted on all of them: does the relationship hold from year to year? A year
     in which no split is possible has importances 0."""
-    rows = _rows(spark, data_dir)
+    rows = staged(_rows(spark, data_dir), "complete-rows")
     out = []
     for year, n in rows.groupBy(F.year("date")).agg(F.count(F.lit(1))).orderBy(F.year("date")).collect():
         fitted = model.fit_forest(model.year_rows(rows, year), **FOREST)
@@ -100,7 +102,7 @@ def holdout_r2(rows: DataFrame, fitted: PipelineModel | None) -> DataFrame:
 
 def visitor_model_holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out row counts and the forest's held-out R²."""
-    rows = split_rows(spark, data_dir)
+    rows = staged(split_rows(spark, data_dir), "model-rows")
     return holdout_r2(rows, _forest(rows))
 
 
@@ -109,7 +111,7 @@ def run_predictions(rows: DataFrame, out_dir: str, also: Sequence[str] = ()) ->
     year, write its held-out R² to ``out_dir``/r2 as JSON and the predictions
     of every row of the scoring year, with the columns ``also``, to
     ``out_dir``/predictions as CSV with a header; returns them as written."""
-    rows = split_complete(rows)
+    rows = staged(split_complete(rows), "model-rows")
     fitted = _forest(rows)
     holdout_r2(rows, fitted).write.mode("overwrite").json(f"{out_dir}/r2")
     scored = model.predict(fitted, rows.where(F.col("split") == "score"))
@@ -139,13 +141,40 @@ def score_new_readings(spark: SparkSession, data_dir: str, since: dt.date = dt.d
     station's mean over the whole record; rows that still lack a measure are
     left out. Written as CSV with a header to a fresh folder, and read back."""
     filled = gap_fill(daily_all_years(spark, data_dir)).where(F.col("date") >= F.lit(since))
-    scored = model.predict(_forest(split_rows(spark, data_dir)), filled.dropna(subset=list(model.FEATURES)))
+    fitted = _forest(staged(split_rows(spark, data_dir), "model-rows"))
+    scored = model.predict(fitted, filled.dropna(subset=list(model.FEATURES)))
     return _as_written(scored.select(
         "station", "date", "city", "country", "num_visitors",
         *[F.col(f"{m}_filled").alias(m) for m in ("tmax", "tmin", "prcp")], "prediction"),
         output_dir(spark, "score_new_readings", data_dir))
 
 
+def visitor_model_tuning(spark: SparkSession, data_dir: str, depths: Sequence[int] = (5, 10, 15),
+                         folds: int = 3) -> DataFrame:
+    """The forest's depth chosen by cross-validation over whole stations.
+
+    Stations are dealt to ``folds`` by a hash. For each depth, every fold is
+    predicted by a forest of the others, and R² is taken over all folds together.
+    The depth with the highest R² (the smallest, if equal or unknown) is fitted on
+    all rows of the training year and stored as one model for later scoring.
+    """
+    hashed = F.conv(F.substring(F.md5(F.concat(F.lit("42|"), "station")), 1, 8), 16, 10).cast("long")
+    rows = staged(model.year_rows(_rows(spark, data_dir), TRAIN_YEAR).withColumn("fold", hashed % folds), "tuning")
+    held = [r.fold for r in rows.select("fold").distinct().orderBy("fold").collect()]
+    n, found = rows.count(), []
+    for depth in sorted(depths):
+        r2 = None
+        if len(held) > 1:
+            parts = [model.predict(model.fit_forest(rows.where(F.col("fold") != k), **{**FOREST, "max_depth": depth}),
+                                   rows.where(F.col("fold") == k)) for k in held]
+            r2 = model.r2_score(reduce(DataFrame.union, parts)).first().r2
+        found.append((depth, r2))
+    best = max(found, key=lambda f: (-math.inf if f[1] is None else f[1], -f[0]))[0]
+    model.stored_forest(rows, f"{work_dir(spark)}/visitor-models", **{**FOREST, "max_depth": best})
+    return spark.createDataFrame([(depth, n, r2, depth == best) for depth, r2 in found],
+                                 "max_depth int, n_rows long, r2 double, chosen boolean")
+
+
 def visitor_prediction_errors_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the forest's mean 2017 prediction against the truth."""
     p = visitor_predictions(spark, data_dir)
@@ -158,7 +187,7 @@ def visitor_prediction_errors_by_city(spark: SparkSession, data_dir: str) -> Dat
 
 def visitor_city_holdout_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest scored on whole held-out cities."""
-    rows = split_rows(spark, data_dir, by_city=True)
+    rows = staged(split_rows(spark, data_dir, by_city=True), "model-rows")
     cities = rows.where(F.col("split") == "test").select(F.countDistinct("city")).scalar()
     return holdout_r2(rows, _forest(rows)).select("n_train", "n_test", cities.alias("n_test_cities"), "r2")
 

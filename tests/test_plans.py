@@ -13,7 +13,7 @@ from meteoscope.plans.catalog import QUERIES
 SKIP = {"visitor_forest_fit", "visitor_model_holdout_r2", "visitor_predictions", "visitor_predictions_csv",
         "visitor_prediction_errors_by_city", "visitor_city_holdout_r2", "sink_predictions_csv", "predict_rows",
         "random_forest_fit", "model_pipeline", "r2_score", "forest_feature_importance_by_year",
-        "score_new_readings", "weather_visitor_study"}
+        "score_new_readings", "weather_visitor_study", "visitor_model_tuning"}
 
 
 def plan(df) -> str:
