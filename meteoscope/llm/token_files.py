@@ -107,6 +107,7 @@ class Codes:
 SPECIAL = re.compile(
     "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u03a3"
     "\u1c89\ua7cb-\ua7dc\U00010d50-\U00010d65\U00016ea0-\U00016eb8]")
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # those of them in ASCII
 MARKS = ".,;:!?#$%&*|"
 
 
@@ -148,7 +149,8 @@ class WordEncoder:
         return new
 
     def __call__(self, text: str) -> np.ndarray:
-        if SPECIAL.search(text) or not text.isascii() and not is_normalized("NFC", text):
+        if any(c in text for c in SEPARATORS) if text.isascii() else (
+                SPECIAL.search(text) or not is_normalized("NFC", text)):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
         words = text.lower().split()
         ids = list(map(self.known.get, words))
