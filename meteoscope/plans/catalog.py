@@ -127,5 +127,6 @@ QUERIES: dict[str, Query] = {
     "coverage_by_level": records.coverage_by_level,
     "city_weather_spells": records.city_weather_spells,
     "visitor_model_tuning": visitors.visitor_model_tuning,
+    "similar_weather_stations": nearby.similar_weather_stations,
     "visitor_linear_baseline": visitors.visitor_linear_baseline,
 }

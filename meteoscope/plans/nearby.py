@@ -1,5 +1,6 @@
 """Repairs from nearby stations: gaps in daily readings filled from the nearest
-station that reports, and better stations for cities whose own is silent."""
+station that reports, better stations for cities whose own is silent, and stations
+whose climate is alike."""
 
 from __future__ import annotations
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 
 from meteoscope.operators.distance import EARTH_KM, neighbours, valid_positions
 from meteoscope.operators.reshape import unpivot_columns
+from meteoscope.operators.similar import most_similar
 from meteoscope.plans.cities import cities_without_readings
 from meteoscope.plans.readings import missing_station_days, station_day_pivot
 from meteoscope.plans.summary import station_climate_summary
-from meteoscope.session import output_dir
+from meteoscope.session import output_dir, staged
 from meteoscope.sources.readers import read_table
 
 
@@ -95,3 +97,24 @@ def station_reassignment_suggestions(spark: SparkSession, data_dir: str) -> Data
         radius *= 4
     return cities.join(found, "station", "left").select(
         "city", "country", "station", "suggested_station", "distance_km", "n_days")
+
+
+def similar_weather_stations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The stations with the most similar monthly climate, and the mean visitors of
+    the cities of both. A station's profile has its mean maximum, minimum and
+    precipitation of each calendar month, divided by their deviation over all
+    stations; stations lacking any are left out."""
+    daily = read_table(spark, data_dir, "daily_readings")
+    months = daily.where(F.col("date").isNotNull()).groupBy("station", F.month("date").alias("month")).agg(
+        *[F.avg(m).alias(m) for m in ("tmax", "tmin", "prcp")]).dropna()
+    profiles = staged(months.groupBy("station").agg(
+        F.sort_array(F.collect_list(F.struct("month", F.array("tmax", "tmin", "prcp").alias("means")))).alias("m"))
+        .where(F.size("m") == 12).select(F.col("station").alias("id"), F.flatten("m.means").alias("profile")), "climates")
+    spread = profiles.select(F.posexplode("profile").alias("at", "v")).groupBy("at").agg(F.stddev_pop("v").alias("s"))
+    scale = F.array(*[F.lit(r.s or 1.0) for r in spread.orderBy("at").collect()])
+    scaled = profiles.withColumn("profile", F.zip_with("profile", scale, lambda v, s: v / s))
+    visitors = daily.select("station", "city", "country", "num_visitors").distinct().groupBy("station").agg(
+        F.avg("num_visitors").alias("visitors"))
+    return (most_similar(scaled, k).withColumnRenamed("id", "station").join(visitors, "station")
+            .join(visitors.select(F.col("station").alias("twin"), F.col("visitors").alias("twin_visitors")), "twin")
+            .select("station", "rank", "twin", "distance", "visitors", "twin_visitors"))

@@ -8,9 +8,10 @@ import math
 import numpy as np
 import pytest
 
-from comparing import sf_dir
+from comparing import duck, sf_dir
 from meteoscope.operators import records
-from meteoscope.plans import hypothesis
+from meteoscope.operators.similar import most_similar
+from meteoscope.plans import hypothesis, nearby
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -53,3 +54,48 @@ def test_planted_break_is_found(spark):
     assert set(got) == {"early", "late"}
     for s, at in (("early", 40), ("late", 350)):
         assert abs((got[s].break_date - first).days - at) <= 3 and 15 < got[s].shift < 25
+
+
+def _closest(ids, x, k=5):
+    out = {}
+    for i, name in enumerate(ids):
+        far = np.round(np.sqrt(((x - x[i]) ** 2).sum(axis=1)), 6)
+        out[name] = sorted((d, other) for d, other in zip(far, ids) if other != name)[:k]
+    return out
+
+
+@pytest.mark.parametrize("block", [50, 2000])
+def test_similar_rows_are_nearly_always_the_closest(spark, block):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((1200, 4)) @ rng.standard_normal((4, 36)) + 0.3 * rng.standard_normal((1200, 36))
+    x[600:700] = x[600]  # equal rows
+    ids = [f"s{i:04d}" for i in range(1200)]
+    expected, got = _closest(ids, x), {}
+    for r in most_similar(spark.createDataFrame(list(zip(ids, x.tolist())), "id string, profile array<double>"),
+                          block=block).orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append((r.distance, r.twin))
+    assert set(got) == set(ids) and all(len({t for _, t in rows}) == 5 for rows in got.values())
+    assert all(rows == sorted(rows) for rows in got.values())
+    assert sum(d <= expected[i][-1][0] for i, rows in got.items() for d, _ in rows) >= 0.95 * 5 * 1200
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_similar_stations_match_all_pairs(spark, folder):
+    _, means = duck("""SELECT station, month(date) AS m, avg(tmax), avg(tmin), avg(prcp) FROM daily_readings
+                       WHERE date IS NOT NULL GROUP BY ALL ORDER BY ALL""", sf_dir(folder))
+    profiles = {}
+    for station, _, *values in means:
+        profiles.setdefault(station, []).extend(values)
+    profiles = {s: v for s, v in profiles.items() if len(v) == 36 and None not in v}
+    x = np.array(list(profiles.values()), float)
+    spread = x.std(axis=0)
+    expected = _closest(list(profiles), x / np.where(spread > 0, spread, 1))
+    _, visitors = duck("""SELECT station, avg(num_visitors) FROM (SELECT DISTINCT station, city, country, num_visitors
+                          FROM daily_readings) GROUP BY station""", sf_dir(folder))
+    visitors, n = dict(visitors), 0
+    for r in nearby.similar_weather_stations(spark, sf_dir(folder)).collect():
+        distance, twin = expected[r.station][r.rank - 1]
+        assert abs(r.distance - distance) < 2e-6 and r.twin == twin
+        assert (r.visitors, r.twin_visitors) == (visitors[r.station], visitors[r.twin])
+        n += 1
+    assert n == sum(map(len, expected.values())) > 0
