@@ -76,9 +76,12 @@ def in_cells(df: DataFrame, sizes: DataFrame, key: str, member: Column, block: i
     ``member`` and each block, and each pair of blocks, is a cell: any two rows
     of a key meet, while no task holds a whole hot key. Adds ``cell``, ``own``
     (the row's block) and ``cross`` (the cell pairs two blocks).
+
+    The join is a merge join: Spark takes rows made by ``explode`` for far fewer
+    than they are and would otherwise broadcast them, through the driver's memory.
     """
     blocks = F.ceil(F.col("n") / block).cast("long")
-    return (df.join(sizes, key)
+    return (df.join(sizes.hint("merge"), key)
             .withColumn("own", F.pmod(F.xxhash64(member), blocks))
             .withColumn("__other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             .withColumn("cell", F.xxhash64(key, F.least("own", "__other"),

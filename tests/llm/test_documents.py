@@ -18,7 +18,7 @@ import xxhash
 from llm_rows import odd_texts, prose, table
 from meteoscope.llm import (bpe, classifier, lines, mixing, pii, quality_rules, simhash, substrings,
                             token_files)
-from meteoscope.llm.common import connected_components
+from meteoscope.llm.common import connected_components, staged
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -90,6 +90,12 @@ def sparse_graph(seed, n=60):
     return [(rng.randrange(n), rng.randrange(n)) for _ in range(n)]
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark):
+    made = staged(spark.range(2000).selectExpr("id", "xxhash64(id) AS fp"), "prints")
+    plan = simhash.link_close(made)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 @pytest.mark.parametrize("links", [[(2, 10), (10, 5), (5, 3), (3, 1)], *map(sparse_graph, range(4))])
 def test_every_linked_node_gets_its_one_smallest_root(spark, links):
     root = {i: i for link in links for i in link}
