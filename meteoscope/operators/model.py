@@ -2,8 +2,8 @@
 visitor count.
 
 The split is a hash of the row's identity, so it does not depend on how the
-data is partitioned. Scaling and forest are one MLlib pipeline, saved to and
-loaded from storage; nothing is collected to the driver except model
+data is partitioned. Scaling and forest are one model, saved to and loaded
+from storage; nothing is collected to the driver except model
 parameters and aggregates.
 """
 
@@ -14,14 +14,12 @@ import uuid
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteoscope.operators import forest
 from meteoscope.operators.imputation import gap_fill
-from meteoscope.session import work_dir
 from meteoscope.sources.readers import read_if_written
 
 FEATURES = ("tmax_filled", "tmin_filled", "prcp_filled")
@@ -69,58 +67,26 @@ def scaler(train: DataFrame, features: Sequence[str] = FEATURES) -> SQLTransform
     feature centred by the mean of ``train`` and divided by its population
     deviation (by 1 when that is 0). One aggregate finds all six numbers, which
     become constants of the stage. Without training rows the columns are NULL."""
-    row = train.agg(*[f(c) for c in features for f in (F.avg, F.stddev_pop)]).first()
-    scaled = [f"({c} - {mean!r}D) / {deviation or 1.0!r}D" if mean is not None else "CAST(NULL AS DOUBLE)"
-              for c, mean, deviation in zip(features, row[::2], row[1::2])]
+    scaled = [f"({c} - {mean!r}D) / {deviation!r}D" if mean is not None else "CAST(NULL AS DOUBLE)"
+              for c, (mean, deviation) in zip(features, forest.moments(train, features))]
     return SQLTransformer(statement="SELECT *, " + ", ".join(
         f"{z} AS z_{c.removesuffix('_filled')}" for z, c in zip(scaled, features)) + " FROM __THIS__")
 
 
-def forest(num_trees: int = 100, max_depth: int = 15, seed: int = 42, max_bins: int = 32,
-           max_memory_mb: int = 128) -> RandomForestRegressor:
-    """Random forest regressor: every feature tried at each split, bootstrap
-    samples, seeded so reruns match. ``max_memory_mb`` bounds each task's
-    split-statistics buffer; deeper levels then take more passes instead of
-    more memory."""
-    return RandomForestRegressor(
-        featuresCol="features", labelCol="label", predictionCol="prediction",
-        numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
-        featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True,
-        minInstancesPerNode=1, seed=seed, cacheNodeIds=True, checkpointInterval=10,
-        maxMemoryInMB=max_memory_mb)
-
-
-def _rounded() -> list[Column]:
-    return [F.round(F.col(c).cast("double"), 9).alias(c) for c in FEATURES]
-
-
-def fit_forest(train: DataFrame, partitions: int | None = None, **params) -> PipelineModel:
+def fit_forest(train: DataFrame, **params) -> forest.Forest:
     """Fit scaling and forest together on rows with unscaled features, labelled
-    by visitors. The model scores unscaled features.
-
-    The rows each tree draws depend on where a row lies, so rows are dealt to
-    ``partitions`` by a hash of all their columns and sorted there: the same
-    rows give the same forest on any number of cores. By default there are 8
-    partitions and one more for every 50,000 rows, since each partition brings
-    its own statistics of every open node. Features are rounded to 9
-    decimals, as a station mean's last digits depend on the order of summing."""
-    work_dir(train.sparkSession)  # node-id caches are checkpointed there
-    train = train.select(*_rounded(), F.col(LABEL).cast("double").alias("label"))
-    partitions = partitions or 8 + train.count() // 50_000
-    train = train.repartition(partitions, *train.columns).sortWithinPartitions(*train.columns)
-    stages = [scaler(train), VectorAssembler(inputCols=["z_tmax", "z_tmin", "z_prcp"], outputCol="features"),
-              forest(**params)]
-    return Pipeline(stages=stages).fit(train)
+    by visitors. The model scores unscaled features."""
+    return forest.fit(train, FEATURES, LABEL, **params)
 
 
 def training_content(train: DataFrame) -> str:
     """What a model learns from, whatever the rows' order and origin: their
     number and the sum of their hashes."""
     return "-".join(str(v) for v in train.agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64(*_rounded(), LABEL).cast("decimal(20,0)"))).first())
+        F.count(F.lit(1)), F.sum(F.xxhash64(*map(forest.rounded, FEATURES), LABEL).cast("decimal(20,0)"))).first())
 
 
-def stored_forest(train: DataFrame, models_dir: str, **params) -> PipelineModel | None:
+def stored_forest(train: DataFrame, models_dir: str, **params) -> forest.Forest | None:
     """The forest for ``train``, loaded from ``models_dir``. It is fitted and
     saved there first unless a model of the same rows and parameters is stored.
     The list of models gains its entry only after the model is written whole.
@@ -130,17 +96,17 @@ def stored_forest(train: DataFrame, models_dir: str, **params) -> PipelineModel
     listed = read_if_written(spark, f"{models_dir}/list")
     known = listed.where(F.col("name") == name).first() if listed is not None else None
     if known:
-        return PipelineModel.load(known.path)
+        return forest.Forest.load(spark, known.path)
     if train.isEmpty():
         return None
     path = f"{models_dir}/{uuid.uuid4().hex}"
     fit_forest(train, **params).save(path)
     (spark.createDataFrame([(name, path)], "name string, path string")
      .write.mode("append").parquet(f"{models_dir}/list"))
-    return PipelineModel.load(path)
+    return forest.Forest.load(spark, path)
 
 
-def predict(fitted: PipelineModel | None, rows: DataFrame) -> DataFrame:
+def predict(fitted: forest.Forest | None, rows: DataFrame) -> DataFrame:
     """``rows`` with their predicted visitors, NULL without a model."""
     if fitted is None:
         return rows.withColumn("prediction", F.lit(None).cast("double"))

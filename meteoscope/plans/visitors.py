@@ -11,11 +11,11 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoscope.operators import model
+from meteoscope.operators.forest import Forest
 from meteoscope.operators.imputation import gap_fill
 from meteoscope.plans.extract import daily_all_years
 from meteoscope.session import output_dir, staged, work_dir
@@ -48,10 +48,10 @@ def split_complete(rows: DataFrame, by_city: bool = False) -> DataFrame:
     return rows.withColumn("split", split)
 
 
-def _forest(rows: DataFrame) -> PipelineModel | None:
+def _forest(rows: DataFrame) -> Forest | None:
     """The stored forest of the training rows among ``rows``."""
     return model.stored_forest(rows.where(F.col("split") == "train"),
-                               f"{work_dir(rows.sparkSession)}/visitor-models", **FOREST)
+                               f"{work_dir(rows.sparkSession)}/visitor-forests", **FOREST)
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +73,8 @@ def visitor_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     number of trees, their largest depth and total nodes."""
     fitted, rows = _forest(staged(split_rows(spark, data_dir), "model-rows")), []
     if fitted is not None:
-        trees = fitted.stages[-1].trees
-        rows = [(name, float(v), len(trees), max(t.depth for t in trees), sum(t.numNodes for t in trees))
-                for name, v in zip(model.FEATURES, fitted.stages[-1].featureImportances.toArray())]
+        size = fitted.trees.agg(F.count("*"), F.max("depth"), F.sum("nodes")).first()
+        rows = [(name, v, *size) for name, v in zip(model.FEATURES, fitted.importances())]
     return spark.createDataFrame(
         rows, "feature string, importance double, n_trees int, max_depth int, total_nodes int")
 
@@ -88,12 +87,12 @@ def forest_feature_importance_by_year(spark: SparkSession, data_dir: str) -> Dat
     out = []
     for year, n in rows.groupBy(F.year("date")).agg(F.count(F.lit(1))).orderBy(F.year("date")).collect():
         fitted = model.fit_forest(model.year_rows(rows, year), **FOREST)
-        for name, v in zip(model.FEATURES, fitted.stages[-1].featureImportances.toArray()):
-            out.append((year, name.removesuffix("_filled"), n, float(v)))
+        for name, v in zip(model.FEATURES, fitted.importances()):
+            out.append((year, name.removesuffix("_filled"), n, v))
     return spark.createDataFrame(out, "year int, feature string, n_train long, importance double")
 
 
-def holdout_r2(rows: DataFrame, fitted: PipelineModel | None) -> DataFrame:
+def holdout_r2(rows: DataFrame, fitted: Forest | None) -> DataFrame:
     """Training and held-out row counts and the forest's held-out R²."""
     n_train = rows.where(F.col("split") == "train").select(F.count(F.lit(1))).scalar()
     r2 = model.r2_score(model.predict(fitted, rows.where(F.col("split") == "test")))
@@ -170,7 +169,7 @@ def visitor_model_tuning(spark: SparkSession, data_dir: str, depths: Sequence[in
             r2 = model.r2_score(reduce(DataFrame.union, parts)).first().r2
         found.append((depth, r2))
     best = max(found, key=lambda f: (-math.inf if f[1] is None else f[1], -f[0]))[0]
-    model.stored_forest(rows, f"{work_dir(spark)}/visitor-models", **{**FOREST, "max_depth": best})
+    model.stored_forest(rows, f"{work_dir(spark)}/visitor-forests", **{**FOREST, "max_depth": best})
     return spark.createDataFrame([(depth, n, r2, depth == best) for depth, r2 in found],
                                  "max_depth int, n_rows long, r2 double, chosen boolean")
 
