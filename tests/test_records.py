@@ -10,6 +10,7 @@ import pytest
 
 from comparing import duck, sf_dir
 from meteoscope.operators import records
+from meteoscope.operators.resampling import regression_intervals
 from meteoscope.operators.similar import most_similar
 from meteoscope.plans import hypothesis, nearby
 
@@ -42,6 +43,20 @@ def test_intervals_hold_the_stated_share_of_resamples(spark, folder):
         assert math.isclose(got[(*key, "slope")].estimate, report[0], rel_tol=1e-6)
 
 
+def test_drawn_points_never_become_rows(spark):
+    rng = np.random.default_rng(8)
+    points = [("TMAX", 2016, float(x), float(3 * x + rng.normal(0, 2))) for x in rng.normal(0, 1, 400)]
+    df = spark.createDataFrame(points, "element string, year int, x double, y double")
+    made = {block: {r.statistic: r for r in regression_intervals(df, repeats=2000, block=block).collect()}
+            for block in (50, 5000)}
+    for name, r in made[50].items():
+        other, width = made[5000][name], r.high - r.low
+        assert r.n == 400 and math.isclose(r.estimate, other.estimate)
+        assert abs(r.low - other.low) < 0.15 * width and abs(r.high - other.high) < 0.15 * width
+    plan = regression_intervals(df, repeats=2000)._jdf.queryExecution().executedPlan().toString()
+    assert "sequence(1, 2000" not in plan
+
+
 def test_planted_break_is_found(spark):
     rng = np.random.default_rng(5)
     first = dt.date(2015, 1, 1)
