@@ -55,21 +55,24 @@ def start_valid_readings(stream: DataFrame, job: str, available_now: bool = True
 
     Each micro-batch writes its own folder, so a replayed batch overwrites
     itself. It leaves out lines that other batches wrote; as exact repeats
-    share their arrival time, only the arrival days in the batch are read.
+    share their arrival time, only the arrival months in the batch are read. A
+    month has one file per batch, or a few if it is large: with a folder per day,
+    opening files takes longer than reading them.
     """
     path = f"{job}/out/valid"
     valid = stream.where(validation.reject_reason().isNull()).withColumn(
-        "date", parse_compact_date("date")).withColumn("arrival_day", utc_date("received_at"))
+        "date", parse_compact_date("date")).withColumn(
+        "arrival_month", F.trunc(utc_date("received_at"), "month"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = batch.distinct()
         schema = StructType([*batch.schema.fields, StructField("batch_id", LongType())])
         written = read_if_written(batch.sparkSession, path, schema)
         if written is not None:
-            days = [r[0] for r in batch.select("arrival_day").distinct().collect()]
+            months = [r[0] for r in batch.select("arrival_month").distinct().collect()]
             lines = lines.subtract(written.where(
-                (F.col("batch_id") != batch_id) & F.col("arrival_day").isin(days)).drop("batch_id"))
-        lines.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{path}/batch_id={batch_id:012d}")
+                (F.col("batch_id") != batch_id) & F.col("arrival_month").isin(months)).drop("batch_id"))
+        lines.hint("rebalance", "arrival_month").write.mode("overwrite").partitionBy("arrival_month").parquet(f"{path}/batch_id={batch_id:012d}")
 
     rejects = validation.rejected_lines(stream)
     return [_start(valid, "valid", job, "append", writer=write, available_now=available_now),
