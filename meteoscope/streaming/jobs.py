@@ -148,8 +148,8 @@ def start_city_summary(stream: DataFrame, cities: DataFrame, job: str, start: st
     The state holds each station-day's smallest value per element. A batch stores
     the days it revised, reads the stored days of the stations among them, one row
     a day, and stores the summary rows of these stations anew. Days lie in
-    ``buckets`` of stations, so a batch with few stations opens few files. A batch
-    replayed after a restart overwrites what it stored.
+    ``buckets`` of stations, one file each, so a batch with few stations opens few
+    files. A batch replayed after a restart overwrites what it stored.
     """
     dim, _ = broadcast_if_small(listed_cities(cities))
     revised = _listed_days(stream, dim, start, end).withColumn(
@@ -158,7 +158,7 @@ def start_city_summary(stream: DataFrame, cities: DataFrame, job: str, start: st
 
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch_id={batch_id:012d}"
-        batch.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        batch.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
         spark = batch.sparkSession
         touched = spark.read.schema(schema).parquet(folder).select("station", "bucket").distinct()
         opened = [r.bucket for r in touched.select("bucket").distinct().collect()]
