@@ -14,14 +14,9 @@ which ``upsert_log`` merges by key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
 from meteoscope.functions.dates import parse_compact_date, utc_date
@@ -180,56 +175,60 @@ def read_city_summary(spark: SparkSession, job: str) -> DataFrame:
 
 # -- stations that fall silent ------------------------------------------------------
 
-def merged_intervals(starts: np.ndarray, ends: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
-    """Join intervals that lie no more than ``gap`` apart."""
-    order = np.argsort(starts, kind="stable")
-    starts, ends = starts[order], np.maximum.accumulate(ends[order])
-    apart = np.flatnonzero(starts[1:] - ends[:-1] > gap)
-    return starts[np.append(0, apart + 1)], ends[np.append(apart, len(ends) - 1)]
+def merged_spans(spans: DataFrame, gap: int) -> DataFrame:
+    """Join a station's spans that lie no more than ``gap`` apart. ``resumed`` is the
+    start of the station's next span."""
+    station = Window.partitionBy("station")
+    by_start = station.orderBy("first", "last")
+    before = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    starts = spans.select("*", before.alias("before"), F.max("last").over(station).alias("end")).where(
+        F.col("before").isNull() | (F.col("first") - F.col("before") > gap))
+    return starts.select("station", "first", F.coalesce(F.lead("before").over(by_start), "end").alias("last"),
+                         F.lead("first").over(by_start).alias("resumed"))
 
 
 def start_silent_stations(stream: DataFrame, job: str, days: int = 30, available_now: bool = True) -> StreamingQuery:
     """An alarm for each station that sends no line for more than ``days`` days.
 
-    Batches come in order of arrival; older lines than an earlier batch had are left
-    out. The state holds the intervals in which a station reported without such a
-    gap. A timer raises the alarm as soon as the lines of other stations show that
-    the time has passed, to the millisecond.
-    Each batch stores all silences of the stations that changed, so a silence has one
-    row, before and after it ends. Station ids have 11 characters of A-Z and 0-9.
+    The table of spans in which stations reported without such a gap is also the
+    state. A batch reduces its lines to one span per station and ``days`` days, in
+    which no gap fits, and merges these with the stored ones. The alarm is raised as
+    soon as the lines of other stations show that the time has passed. Each batch
+    stores all spans of the stations that changed, so a silence has one row, before
+    and after it ends. Lines may come in any order, and a batch replayed after a
+    restart overwrites what it stored. Station ids have 11 characters of A-Z and 0-9.
     """
-    use_rocksdb_state(stream.sparkSession)
-    gap = days * 24 * HOUR_MICROS
-
-    def silences(key: tuple, lines: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        starts, ends = map(np.array, state.get) if state.exists else (np.empty(0, np.int64),) * 2
-        times = [np.unique(part["at"].to_numpy(np.int64)) for part in lines] if not state.hasTimedOut else []
-        starts, ends = merged_intervals(np.concatenate([starts, *times]), np.concatenate([ends, *times]), gap)
-        state.update((starts.tolist(), ends.tolist()))
-        now, alarm = state.getCurrentWatermarkMs(), (int(ends[-1]) + gap) // 1000
-        silent = now > alarm
-        if not silent:
-            state.setTimeoutTimestamp(max(alarm, now + 1))
-        last = ends if silent else ends[:-1]
-        resumed = [*starts[1:].tolist(), None][:len(last)]
-        rows = list(zip(last.tolist(), resumed)) or [(None, None)]  # the station's stored rows no longer hold
-        yield pd.DataFrame({"station": key[0], "last": pd.array([r[0] for r in rows], "Int64"),
-                            "resumed": pd.array([r[1] for r in rows], "Int64")})
-
-    # Every line moves the clock: a filter that names received_at stays behind the watermark.
-    lines = stream.select("station", "received_at").withWatermark("received_at", "0 seconds").where(
-        is_station_id("station") & F.col("received_at").isNotNull())
-    found = lines.select("station", "received_at", F.unix_micros("received_at").alias("at")).groupBy(
-        "station").applyInPandasWithState(
-            silences, "station string, last long, resumed long", "starts array<long>, ends array<long>",
-            "update", GroupStateTimeout.EventTimeTimeout)
-    return _start(found, "silent", job, "update", writer=upsert_batch_writer(f"{job}/out/silent"),
-                  available_now=available_now)
+    path, gap = f"{job}/out/silent", days * 24 * HOUR_MICROS
+    schema = "station string, first long, last long, resumed long, silent boolean, batch_id long"
+    # The lines of all other senders count as one more station: they move the clock too.
+    lines = stream.select(F.when(is_station_id("station"), F.col("station")).alias("station"),
+                          F.unix_micros("received_at").alias("at")).where("at IS NOT NULL")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.groupBy("station", (F.col("at") - F.pmod("at", F.lit(gap))).alias("part")).agg(
+            F.min("at").alias("first"), F.max("at").alias("last")).drop("part").persist()
+        spans, stored = new, read_if_written(spark, path, schema)
+        if stored is not None:
+            stored = read_upserted(spark, path, ["station"], schema, before=batch_id)
+            spans = stored.select(*new.columns).unionByName(new)
+        now = spans.agg(F.max("last")).first()[0]
+        if now is not None:
+            silent = F.col("resumed").isNotNull() | (F.col("last") + gap < now)
+            if stored is not None:
+                overdue = stored.where(~F.col("silent") & (F.col("last") + gap < now)).select("station")
+                changed = new.select("station").unionByName(overdue).distinct().withColumnRenamed("station", "other")
+                spans = spans.join(changed, F.col("station").eqNullSafe(F.col("other")), "left_semi")
+            merged_spans(spans, gap).withColumn("silent", silent).write.mode("overwrite").parquet(
+                f"{path}/batch_id={batch_id:012d}")
+        new.unpersist()
+
+    return _start(lines, "silent", job, "append", writer=write, available_now=available_now)
 
 
 def read_silent_stations(spark: SparkSession, job: str, days: int = 30) -> DataFrame:
     """One row per silence; ``resumed_at`` is NULL while it lasts."""
-    rows = read_upserted(spark, f"{job}/out/silent", ["station"]).where("last IS NOT NULL")
+    rows = read_upserted(spark, f"{job}/out/silent", ["station"]).where("silent AND station IS NOT NULL")
     return rows.select("station", F.timestamp_micros("last").alias("last_received"),
                        F.timestamp_micros(F.col("last") + days * 24 * HOUR_MICROS).alias("alarm_at"),
                        F.timestamp_micros("resumed").alias("resumed_at"))

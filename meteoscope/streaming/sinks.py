@@ -53,14 +53,17 @@ def _latest_base(spark: SparkSession, path: str) -> int | None:
     return None if log is None else log.agg(F.max("upto")).first()[0]
 
 
-def _log_rows(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def _log_rows(spark: SparkSession, path: str, schema=None, before: int | None = None) -> DataFrame:
     """Rows of the newest base snapshot (as batch ``upto``) and of every
-    batch after it; older batch folders are skipped by partition pruning."""
+    batch after it; older batch folders are skipped by partition pruning,
+    and so are those from batch ``before`` on."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     upto = _latest_base(spark, path)
     log = reader.parquet(path)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
     if upto is None:
         return log
     base = spark.read.parquet(f"{path}/_base/upto={upto:012d}").withColumn("batch_id", F.lit(upto))
@@ -68,12 +71,13 @@ def _log_rows(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def read_upserted(spark: SparkSession, path: str, key: Sequence[str], schema=None,
-                  some: Callable[[DataFrame], DataFrame] = lambda log: log) -> DataFrame:
+                  some: Callable[[DataFrame], DataFrame] = lambda log: log, before: int | None = None) -> DataFrame:
     """The current table of an upsert log: per key, the rows written by the
     latest batch that touched the key (several rows when one key fans out,
     as a station-day does to its cities). ``some`` picks keys in the log, so
-    that the others aren't read."""
-    log = some(_log_rows(spark, path, schema))
+    that the others aren't read. A batch that reads its own log names itself in
+    ``before``, so that a replay doesn't read the folder that it overwrites."""
+    log = some(_log_rows(spark, path, schema, before))
     w = Window.partitionBy(*key)
     latest = log.withColumn("_last", F.max("batch_id").over(w))
     return latest.where(F.col("batch_id") == F.col("_last")).drop("batch_id", "_last")
