@@ -23,44 +23,52 @@ def neighbour_filled_readings(spark: SparkSession, data_dir: str, max_km: float
     """Each gap of the station-day table with the value, id and distance of the
     nearest other station that has a value for that day and element.
 
-    Neighbours are tried nearest first: a few, then four times as many for the
-    gaps still open, and so on. So most gaps meet few rows, however dense the
-    stations are. Every step is a table in a fresh folder of this job."""
+    Stations at one position form a site, and the search is one of sites: of a
+    site's values only that of the smallest station id can win. The search radius
+    starts small and grows fourfold for the gaps still open. So most gaps meet few
+    rows, however dense the stations are. Every step is a table in a fresh folder
+    of this job."""
     out = output_dir(spark, "neighbour_filled_readings", data_dir)
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
+    key = ["site", "date", "element"]
+    position = Window.partitionBy("lat", "lon")
+    places = stored(valid_positions(read_table(spark, data_dir, "stations")).select(
+        "*", F.min("station").over(position).alias("site"), F.count("station").over(position).alias("n")), "places")
     long = stored(unpivot_columns(
         station_day_pivot(spark, data_dir), ["station", "date"],
-        {"tmax": ("TMAX",), "tmin": ("TMIN",), "prcp": ("PRCP",)}, ["element"], "value"), "readings")
-    values = long.where(F.col("value").isNotNull()).select(
-        F.col("station").alias("donor"), "date", "element", F.col("value").cast("int").alias("filled_value"))
-    places = valid_positions(read_table(spark, data_dir, "stations"))
-    reporting = places.join(values.select(F.col("donor").alias("station")).distinct(), "station", "left_semi")
-    nearest = Window.partitionBy("station").orderBy("distance_km", "other")
-    ranked = stored(neighbours(places, reporting, max_km).select(
-        "station", F.col("other").alias("donor"), "distance_km", F.row_number().over(nearest).alias("rank")), "neighbours")
-    most = ranked.agg(F.max("rank")).first()[0] or 0
-
-    gaps = long.where(F.col("value").isNull()).select("station", "date", "element")
-    open_gaps, done, tried, width = gaps, [], 0, 8
-    while tried < most:
-        near = ranked.where(F.col("rank").between(tried + 1, tried + width)).drop("rank")
-        found = stored(open_gaps.join(near, "station").join(values, ["donor", "date", "element"])
-                       .groupBy("station", "date", "element")
-                       .agg(F.min(F.struct("distance_km", "donor", "filled_value")).alias("best"))
-                       .select("station", "date", "element", "best.*"), f"found-{tried}")
-        done.append(found)
-        tried, width = tried + width, width * 4
-        if tried < most:
-            open_gaps = stored(open_gaps.join(found, ["station", "date", "element"], "left_anti"), f"open-{tried}")
-    filled = values.limit(0).select(F.lit("").alias("station"), "date", "element", F.lit(0.0).alias("distance_km"),
-                                    "donor", "filled_value")
-    for found in done:
-        filled = filled.unionByName(found)
-    return gaps.join(filled, ["station", "date", "element"], "left").select(
+        {"tmax": ("TMAX",), "tmin": ("TMIN",), "prcp": ("PRCP",)}, ["element"], "value").join(
+            places.select("station", "site"), "station", "left"), "readings")
+    values = stored(long.where("value IS NOT NULL AND site IS NOT NULL").groupBy(*key).agg(
+        F.min(F.struct(F.col("station").alias("donor"), F.col("value").cast("int").alias("filled_value"))).alias("first"))
+        .select(*key, "first.*"), "values")
+    gaps = long.where(F.col("value").isNull()).select("station", *key)
+    sites = places.where(F.col("station") == F.col("site")).select("station", "lat", "lon", "n")
+    reporting = stored(sites.join(values.select(F.col("site").alias("station")).distinct(), "station", "left_semi"), "reporting")
+
+    open_gaps = stored(gaps.where(F.col("site").isNotNull()).select(*key).distinct(), "open")
+    filled = values.limit(0).select(*key, F.lit(0.0).alias("distance_km"), "donor", "filled_value")
+    tried, radius = -1.0, max_km / 64
+    while tried < max_km:
+        searching = sites.join(open_gaps.select(F.col("site").alias("station")).distinct(), "station", "left_semi")
+        near = neighbours(searching, reporting, radius).where(F.col("distance_km") > tried)
+        if tried < 0:  # a site's other stations are its nearest
+            near = near.unionByName(reporting.where("n > 1").select(
+                "station", F.col("station").alias("other"), F.lit(0.0).alias("distance_km")))
+        near = stored(near.withColumnRenamed("station", "site"), f"near-{radius}")
+        if not near.isEmpty():
+            found = stored(open_gaps.join(near, "site").join(
+                values.withColumnRenamed("site", "other"), ["other", "date", "element"])
+                .groupBy(*key).agg(F.min(F.struct("distance_km", "donor", "filled_value")).alias("best"))
+                .select(*key, "best.*"), f"found-{radius}")
+            filled = filled.unionByName(found)
+            if radius < max_km:
+                open_gaps = stored(open_gaps.join(found, key, "left_anti"), f"open-{radius}")
+        tried, radius = radius, min(radius * 4, max_km)
+    return gaps.join(filled, key, "left").select(
         "station", "date", "element", "filled_value", "donor", "distance_km")
 
 

@@ -98,6 +98,30 @@ def test_gaps_take_the_nearest_value_of_the_day(spark, folder, max_km):
         assert (r.donor, r.filled_value) == best[1:] and (r.distance_km is None or abs(r.distance_km - best[0]) < 0.0011)
 
 
+def test_stations_at_one_position_are_searched_as_one(spark, scratch, monkeypatch):
+    """Made-up readings of 40 stations at one position, half of them with a gap that only the far station fills."""
+    spark.createDataFrame([(f"USW{i:08d}", 0.0, 1.0 if i == 40 else 0.0) for i in range(41)],
+                          "station string, latitude double, longitude double").write.parquet(f"{scratch}/stations.parquet")
+    lines = [(f"USW{i:08d}", "TMAX", i) for i in range(41)] + [(f"USW{i:08d}", "TMIN", i) for i in range(20, 40)]
+    lines.append((f"USW{40:08d}", "PRCP", 7))
+    spark.createDataFrame([(s, "20160101", e, v, None) for s, e, v in lines],
+                          "station string, date string, observation string, value int, qflag string"
+                          ).write.parquet(f"{scratch}/observations.parquet")
+    pairs = []
+
+    def counted(*args):
+        found = neighbours(*args)
+        pairs.append(found.count())
+        return found
+
+    monkeypatch.setattr(nearby, "neighbours", counted)
+    got = {(int(r.station[3:]), r.element): (int(r.donor[3:]), r.filled_value, r.distance_km)
+           for r in nearby.neighbour_filled_readings(spark, scratch).collect()}
+    assert got == {**{(i, "TMIN"): (20, 20, 0.0) for i in range(20)}, (40, "TMIN"): (20, 20, 111.195),
+                   **{(i, "PRCP"): (40, 7, 111.195) for i in range(40)}}
+    assert sum(pairs) <= 2
+
+
 def test_silent_stations_get_the_nearest_complete_one(spark):
     d = sf_dir("sf0.01")
     where = places(spark, d)
