@@ -3,7 +3,7 @@
 The same station, day and element may arrive many times. Every aggregate
 here is keyed by (station, date text, element) and uses only functions with
 map-side partial aggregation (counts, distinct counts, minima and maxima of
-packed keys, ``min_by`` over a struct ordering), so a hot key re-delivered
+packed keys or of a struct ordering), so a hot key re-delivered
 thousands of times is collapsed inside each map task before the shuffle.
 """
 
@@ -87,16 +87,23 @@ def delivery_rank() -> Column:
         F.coalesce(F.col("qflag"), F.lit("")).alias("qflag"))
 
 
+def _winner() -> list[Column]:
+    """The winning line's value, quality flag and arrival time, read back from its
+    smallest rank ``w``, so that aggregation buffers and state hold them once."""
+    return [F.when(~F.col("w.value_missing"), F.col("w.value")).alias("value"),
+            F.when(F.col("w.flag_set"), F.col("w.qflag")).alias("qflag"),
+            F.timestamp_micros(-F.col("w.t")).alias("received_at")]
+
+
 def latest_readings(raw: DataFrame) -> DataFrame:
     """One row per key: the winning line's value, quality flag and arrival
     time, and the number of lines (deliveries) of the key. The winner is
     kept even when its value is NULL or its flag is set: a later delivery
     may withdraw a reading."""
     kept = _key_present(raw.select(*KEY, "value", "qflag", "received_at"))
-    win = F.min_by(F.struct("value", "qflag", "received_at"), delivery_rank())
     return (kept.groupBy(*KEY)
-            .agg(win.alias("w"), F.count(F.lit(1)).alias("n_deliveries"))
-            .select(*KEY, "w.value", "w.qflag", "w.received_at", "n_deliveries"))
+            .agg(F.min(delivery_rank()).alias("w"), F.count(F.lit(1)).alias("n_deliveries"))
+            .select(*KEY, *_winner(), "n_deliveries"))
 
 
 def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -106,7 +113,6 @@ def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
     batch = latest_readings(incoming)
     both = current.select(*KEY, "value", "qflag", "received_at", "n_deliveries") \
         .unionByName(batch)
-    win = F.min_by(F.struct("value", "qflag", "received_at"), delivery_rank())
     return (both.groupBy(*KEY)
-            .agg(win.alias("w"), F.sum("n_deliveries").alias("n_deliveries"))
-            .select(*KEY, "w.value", "w.qflag", "w.received_at", "n_deliveries"))
+            .agg(F.min(delivery_rank()).alias("w"), F.sum("n_deliveries").alias("n_deliveries"))
+            .select(*KEY, *_winner(), "n_deliveries"))

@@ -31,12 +31,14 @@ def read_landing(spark: SparkSession, landing_glob: str, files_per_batch: int =
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state in RocksDB (spills to local disk) with
     changelog checkpointing, so each batch uploads only the keys it changed,
-    unless the session already chose a provider."""
+    unless the session already chose a provider. Keys aren't counted, as that
+    takes another lookup per write."""
     key = "spark.sql.streaming.stateStore.providerClass"
     default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
     if spark.conf.get(key, default) == default:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def upsert_batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):

@@ -6,9 +6,11 @@ from __future__ import annotations
 import datetime as dt
 
 from meteoscope.operators import imputation, stats, summary
+from meteoscope.operators.deliveries import latest_readings
 from meteoscope.operators.reshape import pivot_elements
 from meteoscope.plans.hypothesis import report_from_points
 from meteoscope.schemas import DAILY_SCHEMA
+from meteoscope.streaming.sinks import use_rocksdb_state
 
 D16, D17 = dt.date(2016, 5, 1), dt.date(2017, 5, 1)
 
@@ -82,3 +84,17 @@ def test_corrections_break_arrival_ties_by_smaller_value(spark):
     r = got["S1"]
     assert (r.n_lines, r.n_values, r.first_value, r.last_value) == (4, 4, -40, -60)
     assert (r.first_received, r.last_received) == (t1, t2)
+
+
+def test_latest_delivery_keeps_missing_values_and_empty_flags(spark):
+    """Made-up lines: the latest delivery of each day has a NULL value, a zero, or an empty flag."""
+    rows = [("a", 5, None, 1), ("a", None, "X", 2), ("b", 5, "X", 1), ("b", 0, None, 2), ("c", 5, None, 1), ("c", 3, "", 2)]
+    lines = spark.createDataFrame(rows, "date string, value int, qflag string, second int").selectExpr(
+        "'USW00000001' AS station", "date", "'TMAX' AS observation", "value", "qflag", "timestamp_seconds(second) AS received_at")
+    got = latest_readings(lines).selectExpr("date", "value", "qflag", "unix_seconds(received_at)", "n_deliveries").collect()
+    assert sorted(map(tuple, got)) == [("a", None, "X", 2, 2), ("b", 0, None, 2, 2), ("c", 3, "", 2, 2)]
+
+
+def test_stream_state_takes_one_lookup_per_write(spark):
+    use_rocksdb_state(spark)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
